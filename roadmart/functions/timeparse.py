@@ -43,7 +43,8 @@ def minute_of_day(text: Column) -> Column:
 
 def hhmm(minutes: Column) -> Column:
     """Format minutes after midnight as 'HH:mm'."""
-    return F.format_string("%02d:%02d", F.floor(minutes / 60).try_cast("int"), (minutes % 60).try_cast("int"))
+    text = F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int"))
+    return F.when(minutes.isNotNull(), text)
 
 
 def normalize_time(text: Column) -> Column:

@@ -456,3 +456,41 @@ def anomaly_profiles(spark: SparkSession, data_dir: str, fraction: float = 0.5)
         anomaly.export_clusters(spark, cl, f"profile_{n}")
         out = cl if out is None else out.unionByName(cl)
     return out.select("profile", "cluster", "record", "latitude", "longitude", "distance")
+
+
+# ---- streams -----------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    from roadmart.sources.stages import code_version, file_signature, fingerprint
+
+    sig = file_signature(spark, data_dir)
+    return f"{work_root(spark)}/roadmart/streams/{name}/{fingerprint([sig, code_version()])}"
+
+
+def stream_collision_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged collisions maintained by a checkpointed stream of deliveries."""
+    from roadmart.streaming.ingest import collision_ingest
+
+    table, _rejects = collision_ingest(spark, data_dir, _stream_dir(spark, data_dir, "collision_ingest"))
+    return table.select("record", "collision_date", "collision_time", "road_surface", "collision_classification")
+
+
+def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station name and hour with its delivery count, kept by a stream."""
+    from roadmart.streaming.ingest import weather_ingest
+
+    return weather_ingest(spark, data_dir, _stream_dir(spark, data_dir, "weather_ingest"))
+
+
+def stream_collision_weather_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather matches of streamed collisions, by the batch fact rule."""
+    from roadmart.streaming.ingest import collision_weather_match
+
+    m = mart(spark, data_dir)
+    raw_roads = read_raw(spark, data_dir, "road_segments")
+    polys = read_raw(spark, data_dir, "neighbourhoods")
+    k = max(2, m.stages["stations"].count())
+    matches, _rejects = collision_weather_match(
+        spark, data_dir, _stream_dir(spark, data_dir, "collision_weather_match"), raw_roads, polys, m.stages["weather"], k
+    )
+    return matches
