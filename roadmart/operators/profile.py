@@ -38,16 +38,26 @@ def approx_distinct_profile(
 ) -> DataFrame:
     """(column_name, approx_distinct): HyperLogLog++ estimates of non-NULL distinct counts.
 
-    Columns whose estimate is under ``exact_below`` are recounted exactly in a
-    second pass restricted to them; their distinct sets are small by then, so
-    the exact count is cheap.
+    Each value is reduced to its 64-bit hash and the hashes are unpivoted into
+    (column_name, hash), so a single HyperLogLog++ aggregate grouped by column
+    serves every column: one sketch buffer per column and task is merged
+    map-side, and the plan stays small however many columns there are (one
+    aggregate per column would carry every column's sketch registers in one
+    row-wide buffer). Columns whose estimate is under ``exact_below`` are
+    recounted exactly in a second pass restricted to them; their distinct sets
+    are small, so the exact count is cheap.
     """
     cols = list(cols or df.columns)
-    est_row = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first()
-    small = [c for c in cols if est_row[c] < exact_below]
+    hashed = df.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias(c) for c in cols])
+    est = (
+        hashed.unpivot([], cols, "column_name", "h").where(F.col("h").isNotNull())
+        .groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("n"))
+    )
+    got = {r["column_name"]: r["n"] for r in est.collect()}
+    small = [c for c in cols if got.get(c, 0) < exact_below]
     exact = {}
     if small:
         exact_row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
         exact = {c: exact_row[c] for c in small}
-    rows = [(c, int(exact.get(c, est_row[c]))) for c in cols]
+    rows = [(c, int(exact.get(c, got.get(c, 0)))) for c in cols]
     return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")

@@ -102,14 +102,15 @@ def build_mart(
         "record", F.lit("no coordinates").alias("reason"))
     k = _k_candidates(s["stations"], params.min_time_candidates)
     fact_fp = fp("fact_all", "parsed", "located", "weather", "events") + f"-k{k}"
-    s["fact_all"] = store.stage(
-        "fact_all", fact_fp,
-        lambda: build_fact_table(s["collisions"], s["locations"], s["weather"], s["events"], k)[0],
-    )
-    s["fact_rejects"] = store.stage(
-        "fact_rejects", fact_fp,
-        lambda: build_fact_table(s["collisions"], s["locations"], s["weather"], s["events"], k)[1],
-    )
+
+    def fact_with_rejects() -> DataFrame:
+        # one pass writes matched rows (reason NULL) and rejects together
+        fact, rejects = build_fact_table(s["collisions"], s["locations"], s["weather"], s["events"], k)
+        return fact.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects, allowMissingColumns=True)
+
+    s["fact_staged"] = store.stage("fact_staged", fact_fp, fact_with_rejects)
+    s["fact_all"] = s["fact_staged"].where(F.col("reason").isNull()).drop("reason")
+    s["fact_rejects"] = s["fact_staged"].where(F.col("reason").isNotNull()).select("record", "reason")
 
     def violations() -> DataFrame:
         unlocated = s["parsed"].where(F.col("latitude").isNull() | F.col("longitude").isNull()).select(
