@@ -14,47 +14,72 @@ FACT_COLUMNS = [
 ]
 
 
-def time_candidates(collisions: DataFrame, weather_dim: DataFrame, k: int) -> DataFrame:
-    """For each distinct (collision_date, minute_of_day): the k weather rows of that
-    date nearest in time (absolute minutes, then date_time, then station_id).
+_CAND_FIELDS = ["gap_min", "date_time", "station_id", "weather_key", "latitude", "longitude"]
 
-    Ranking happens once per distinct minute, not per collision, so its cost is
-    bounded by days x 1440 whatever the number of collisions. Each date's
-    observations travel as one array (hours x selected stations), and the top k
-    are taken with array functions, without exploding minute-observation pairs.
+
+def _day_candidates(minutes: DataFrame, obs: DataFrame, k: int) -> DataFrame:
+    """Top k of each minute among all observations of its date (the general path).
+
+    Each date's observations travel as one array (hours x selected stations) and
+    the top k are taken with array functions, without exploding pairs.
     """
-    obs = weather_dim.select(
-        F.to_date("date_time").alias("collision_date"),
-        F.struct(
-            epoch_seconds(F.col("date_time")).alias("ts_s"),
-            F.col("date_time"),
-            F.col("station_id"),
-            F.col("weather_key"),
-            F.col("latitude"),
-            F.col("longitude"),
-        ).alias("o"),
-    )
-    per_day = obs.groupBy("collision_date").agg(F.collect_list("o").alias("obs"))
-    minutes = collisions.select("collision_date", "minute_of_day").distinct()
-    ts_s = epoch_seconds(F.col("collision_date").cast("timestamp_ntz")) + F.col("minute_of_day") * 60
+    per_day = obs.groupBy("collision_date").agg(F.collect_list(F.struct("ts_s", *_CAND_FIELDS[1:])).alias("obs"))
     ranked = F.transform(
         F.col("obs"),
         lambda o: F.struct(
-            (F.abs(o["ts_s"] - F.col("_cts")) / 60.0).alias("gap_min"),
-            o["date_time"].alias("date_time"),
-            o["station_id"].alias("station_id"),
-            o["weather_key"].alias("weather_key"),
-            o["latitude"].alias("latitude"),
-            o["longitude"].alias("longitude"),
+            (F.abs(o["ts_s"] - F.col("_cts")) / 60.0).alias("gap_min"), *[o[c].alias(c) for c in _CAND_FIELDS[1:]]
         ),
     )
     return (
         minutes.join(per_day, "collision_date")
-        .withColumn("_cts", ts_s)
+        .withColumn("_cts", epoch_seconds(F.col("collision_date").cast("timestamp_ntz")) + F.col("minute_of_day") * 60)
         .select("collision_date", "minute_of_day", F.slice(F.array_sort(ranked), 1, k).alias("cands"))
     )
 
 
+def time_candidates(collisions: DataFrame, weather_dim: DataFrame, k: int, window_hours: int = 1) -> DataFrame:
+    """For each distinct (collision_date, minute_of_day): the k weather rows of that
+    date nearest in time (absolute minutes, then date_time, then station_id).
+
+    Ranking happens once per distinct minute, not per collision, so its cost is
+    bounded by days x 1440 whatever the number of collisions. Each minute is
+    first joined, on (date, hour), to the observations of the hours around it
+    (``window_hours`` either side of its own hour and the next); a row in any
+    other hour is at least ``min(r + 60 w + 1, 60 (w + 2) - r)`` minutes away,
+    with r the minute within the hour. When the k-th nearest windowed row is
+    closer than that bound, the window's top k is the day's top k. The few
+    minutes that fail this test (sparse hours) are ranked over their whole date.
+    """
+    obs = weather_dim.select(
+        F.to_date("date_time").alias("collision_date"),
+        F.hour("date_time").alias("hour"),
+        epoch_seconds(F.col("date_time")).alias("ts_s"),
+        *_CAND_FIELDS[1:],
+    )
+    minutes = collisions.select("collision_date", "minute_of_day").distinct()
+    m = F.col("minute_of_day")
+    h0 = F.floor(m / 60).cast("int")
+    near = minutes.select(
+        "collision_date", "minute_of_day",
+        F.explode(F.sequence(h0 - window_hours, h0 + 1 + window_hours)).alias("hour"),
+    )
+    cts = epoch_seconds(F.col("collision_date").cast("timestamp_ntz")) + m * 60
+    pairs = near.join(obs, ["collision_date", "hour"]).select(
+        "collision_date", "minute_of_day",
+        F.struct((F.abs(F.col("ts_s") - cts) / 60.0).alias("gap_min"), *_CAND_FIELDS[1:]).alias("c"),
+    )
+    windowed = pairs.groupBy("collision_date", "minute_of_day").agg(
+        F.slice(F.sort_array(F.collect_list("c")), 1, k).alias("cands"))
+    r = m - h0 * 60
+    outside = F.least(r + 60 * window_hours + 1, 60 * (window_hours + 2) - r)
+    exact = (F.size("cands") >= k) & (F.element_at("cands", k)["gap_min"] < outside)
+    checked = minutes.join(windowed, ["collision_date", "minute_of_day"], "left").withColumn(
+        "_exact", F.coalesce(exact, F.lit(False)))
+    done = checked.where("_exact").drop("_exact")
+    rest = checked.where(~F.col("_exact")).select("collision_date", "minute_of_day")
+    return done.unionByName(_day_candidates(rest, obs, k))
+
+
 def match_weather(collisions: DataFrame, weather_dim: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """Pick, for each collision, the nearest station among its k time candidates.
 

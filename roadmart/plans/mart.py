@@ -32,6 +32,7 @@ class Mart:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     built: list[str] = field(default_factory=list)
     reused: list[str] = field(default_factory=list)
+    seconds: dict[str, float] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name] if name in self.tables else self.stages[name]
@@ -157,7 +158,7 @@ def build_mart(
     }
     for name in MART_TABLES:  # fact_table last: its commit marks the mart complete
         m.tables[name] = store.stage(f"mart_{name}", mart_fp, builders[name])
-    m.built, m.reused = store.built, store.reused
+    m.built, m.reused, m.seconds = store.built, store.reused, store.seconds
     if "mart_fact_table" in store.built:
         problems = quality.key_violations(m.tables).limit(1).collect()
         if problems:

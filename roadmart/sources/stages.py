@@ -101,6 +101,7 @@ class StageStore:
         self.refresh = refresh
         self.built: list[str] = []
         self.reused: list[str] = []
+        self.seconds: dict[str, float] = {}
 
     def complete_attempt(self, name: str, fp: str) -> str | None:
         """The newest attempt of a stage whose write committed, if any."""
@@ -120,7 +121,9 @@ class StageStore:
         path = None if self.refresh else self.complete_attempt(name, fp)
         if path is None:
             path = new_run_folder(f"{self.root}/{name}/{fp}", "attempt")
+            start = time.perf_counter()
             build().write.mode("errorifexists").parquet(path)
+            self.seconds[name] = round(time.perf_counter() - start, 3)
             self.built.append(name)
         else:
             self.reused.append(name)
