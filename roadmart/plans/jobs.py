@@ -16,6 +16,7 @@ from roadmart.functions.text import utf8_as_latin1
 from roadmart.functions.timeparse import normalize_date, normalize_time
 from roadmart.operators import profile
 from roadmart.operators.cascade import cascade_delete
+from roadmart.operators.partitions import spread_if_narrow
 from roadmart.operators.spatial import in_box
 from roadmart.operators.temporal import interpolate_by_position
 from roadmart.plans import deliveries, quality, reports
@@ -209,10 +210,10 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_collision_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge deliveries batch by batch (file and ingest day) into the staged table."""
-    raw = deliveries.with_batch_id(read_raw(spark, data_dir, "collision_reports"))
+    raw = deliveries.with_batch_id(spread_if_narrow(read_raw(spark, data_dir, "collision_reports")))
     table_dir = new_run_folder(f"{work_root(spark)}/roadmart/deliveries")
     deliveries.write_batches(raw, table_dir)
-    cur = deliveries.current_table(spark.read.parquet(f"{table_dir}/changes"))
+    cur = deliveries.current_table(deliveries.read_log(spark, table_dir)[0])
     return cur.select("record", "ingested_at", "collision_date", "road_surface", "collision_classification")
 
 
