@@ -17,7 +17,7 @@ from roadmart.functions.timeparse import normalize_date, normalize_time
 from roadmart.operators import profile
 from roadmart.operators.cascade import cascade_delete
 from roadmart.operators.partitions import spread_if_narrow
-from roadmart.operators.spatial import in_box
+from roadmart.operators.spatial import grid_cell, in_box
 from roadmart.operators.temporal import interpolate_by_position
 from roadmart.plans import deliveries, quality, reports
 from roadmart.plans.fact import FACT_COLUMNS, events_by_day
@@ -151,6 +151,24 @@ def collisions_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_box(c, "latitude", "longitude", 45.40, 45.44, -75.72, -75.66).select("record", "latitude", "longitude")
 
 
+def collision_density_cells(spark: SparkSession, data_dir: str, cell_deg: float = 0.005) -> DataFrame:
+    """Collisions and fatal collisions of the mart per grid cell, densest first.
+
+    The cell is the area-lookup grid key (south-west corner in degrees). One
+    aggregate, combined map-side, so a cell holding a large share of all rows
+    costs no more than any other.
+    """
+    f = mart(spark, data_dir).stages["fact"]
+    cell = grid_cell(F.col("latitude"), F.col("longitude"), cell_deg)
+    return (
+        f.groupBy(cell.alias("cell"))
+        .agg(F.count(F.lit(1)).alias("collisions"), F.count_if("fatal").alias("fatal"))
+        .select((F.col("cell.gy") * cell_deg).alias("cell_south"), (F.col("cell.gx") * cell_deg).alias("cell_west"),
+                "collisions", "fatal")
+        .orderBy(F.desc("collisions"), "cell_south", "cell_west")
+    )
+
+
 # ---- profiling and validation ----------------------------------------------
 
 PROFILE_SKIP = ["record", "ingested_at", "date", "time", "latitude", "longitude", "x", "y"]
