@@ -28,6 +28,31 @@ def fit_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     return {c: list(row[c]) for c in cols}
 
 
+def fit_level_counts(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, list[tuple[str, int]]], int]:
+    """Sorted (by code point) levels of each categorical column with their row
+    counts, and the number of rows, from one grouped count over (column, level)."""
+    n = df.count()
+    if not cols:
+        return {}, n
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], list(cols), "_c", "_v")
+    counts = long.where(F.col("_v").isNotNull()).groupBy("_c", "_v").count().collect()
+    out: dict[str, list[tuple[str, int]]] = {c: [] for c in cols}
+    for r in counts:
+        out[r["_c"]].append((r["_v"], r["count"]))
+    return {c: sorted(v) for c, v in out.items()}, n
+
+
+def scaled_one_hot_columns(levels: dict[str, list[tuple[str, int]]], n: int) -> list[tuple[str, Column]]:
+    """Min-max scaled indicators: an indicator already spans 0 to 1, unless every
+    row has that level, when it is constant and scales to 0."""
+    out = []
+    for c, lv in levels.items():
+        for v, count in lv:
+            e = F.lit(0.0) if count == n else F.when(F.col(c).cast("string") == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
+            out.append((f"{c}={v}", e))
+    return out
+
+
 def one_hot_columns(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
     """(feature name 'col=level', 0/1 double) for every level of every column, in order."""
     out = []
@@ -76,15 +101,13 @@ def assemble_features(
     then numeric/boolean attributes and one-hot blocks, each min-max scaled
     over all rows (0 for a constant element).
     """
-    levels = fit_levels(df, profile.categorical)
-    onehot = one_hot_columns(levels)
-    raw = [(c, F.col(c).cast("double")) for c in profile.numeric] + onehot
-    wide = df.select(key, "latitude", "longitude", *[e.alias(f"_f{i}") for i, (_, e) in enumerate(raw)])
-    stats = fit_min_max(wide, [f"_f{i}" for i in range(len(raw))])
-    scaled = [min_max_column(F.col(f"_f{i}"), *stats[f"_f{i}"]) for i in range(len(raw))]
-    names = [n for n, _ in raw]
-    elems = scaled
+    levels, n = fit_level_counts(df, profile.categorical)
+    stats = fit_min_max(df, list(profile.numeric))
+    numeric = [(c, min_max_column(F.col(c), *stats[c])) for c in profile.numeric]
+    parts = numeric + scaled_one_hot_columns(levels, n)
+    names = [name for name, _ in parts]
+    elems = [e for _, e in parts]
     if profile.coordinates:
-        elems = sphere_columns(F.col("latitude"), F.col("longitude"), degrees=degrees) + scaled
+        elems = sphere_columns(F.col("latitude"), F.col("longitude"), degrees=degrees) + elems
         names = ["sx", "sy", "sz"] + names
-    return wide.select(key, "latitude", "longitude", F.array(*elems).alias("features")), names
+    return df.select(key, "latitude", "longitude", F.array(*elems).alias("features")), names

@@ -76,11 +76,20 @@ def min_max_features(star: DataFrame, cols: tuple[str, ...] = NUMERIC_COLUMNS) -
 
 
 def features(star: DataFrame, profile: FeatureProfile = FULL_PROFILE) -> DataFrame:
-    """(record, latitude, longitude, features) with lineage cut by a reliable checkpoint."""
+    """(record, latitude, longitude, features) with lineage cut by a reliable checkpoint.
+
+    ``star`` is read by the fitting passes and the assembly, so pass a
+    checkpointed one (see :func:`checkpointed_star`) when it comes from joins.
+    """
     df, _names = assemble_features(star, profile, degrees=False)
     return df.checkpoint()
 
 
+def checkpointed_star(tables: dict[str, DataFrame], year: int = 2014) -> DataFrame:
+    """The star table of one year, written once to the checkpoint folder."""
+    return collision_star(tables, year).checkpoint()
+
+
 def ranked_features(feats: DataFrame) -> tuple[DataFrame, int]:
     ranked = with_global_rank(feats, ["record"], "rank")
     return ranked, ranked.count()

@@ -317,7 +317,7 @@ def _star(spark: SparkSession, data_dir: str) -> DataFrame:
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     from roadmart.plans import anomaly
 
-    return anomaly.features(_star(spark, data_dir))
+    return anomaly.features(anomaly.checkpointed_star(mart(spark, data_dir).tables, 2014))
 
 
 def _fixed(spark: SparkSession, data_dir: str):
@@ -466,7 +466,7 @@ def anomaly_profiles(spark: SparkSession, data_dir: str, fraction: float = 0.5)
     from roadmart.operators import som
     from roadmart.plans import anomaly
 
-    star = _star(spark, data_dir)
+    star = anomaly.checkpointed_star(mart(spark, data_dir).tables, 2014)
     p = som.SomParams()
     out = None
     for n, prof in enumerate(anomaly.PROFILES):

@@ -140,3 +140,20 @@ def test_outliers_and_clusters(spark):
     out = som.outliers(win, dmap, 0.8)
     cl = {r.record: r.cluster for r in som.number_clusters(out).collect()}
     assert cl == {"a": 0, "b": 0, "c": 1}
+
+
+def test_winners_equal_direct_comparison_on_wide_rows_with_ties(spark):
+    rng = np.random.default_rng(9)
+    w = rng.uniform(0.0, 1.0, size=(4, 5, 1500))
+    w[3, 4] = w[0, 2]  # duplicated nodes: rows nearest to them must go to the lower index
+    w[2, 2] = w[1, 1]
+    x = rng.uniform(0.0, 1.0, size=(300, 1500))
+    x[:40] = w[0, 2] + rng.normal(scale=1e-3, size=(40, 1500))
+    x[40:60] = w[1, 1]
+    got = {r.record: (r.i * 5 + r.j, r.distance) for r in som.winners(_rows(spark, x), w).collect()}
+    flat = w.reshape(20, 1500)
+    for n, row in enumerate(x):
+        d = np.sqrt(((row[None, :] - flat) ** 2).sum(axis=1))
+        k, dist = got[f"r{n}"]
+        assert k == int(np.argmin(d))
+        assert dist == pytest.approx(d.min(), rel=1e-12, abs=1e-12)
