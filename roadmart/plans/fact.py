@@ -80,11 +80,12 @@ def time_candidates(collisions: DataFrame, weather_dim: DataFrame, k: int, windo
     return done.unionByName(_day_candidates(rest, obs, k))
 
 
-def match_weather(collisions: DataFrame, weather_dim: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """Pick, for each collision, the nearest station among its k time candidates.
+def match_weather_all(collisions: DataFrame, weather_dim: DataFrame, k: int) -> DataFrame:
+    """Every collision with its weather match, or NULL match columns and a ``reason``.
 
-    Order: great-circle distance, then time gap, date_time, station_id.
-    Collisions whose date has no observation go to rejects.
+    Of each collision's k time candidates the nearest station wins, in the
+    order great-circle distance, time gap, date_time, station_id. ``reason`` is
+    NULL for matched rows; collisions whose date has no observation get one.
     """
     cands = time_candidates(collisions, weather_dim, k)
     joined = collisions.join(cands, ["collision_date", "minute_of_day"], "left")
@@ -99,17 +100,22 @@ def match_weather(collisions: DataFrame, weather_dim: DataFrame, k: int) -> tupl
             c["weather_key"].alias("weather_key"),
         ),
     )
-    best = joined.withColumn("_m", F.array_min(scored)).drop("cands")
-    matched = best.where(F.col("_m").isNotNull()).select(
+    return joined.withColumn("_m", F.array_min(scored)).drop("cands").select(
         "*",
         F.col("_m.station_id").alias("station_id"),
         F.col("_m.date_time").alias("weather_time"),
         F.col("_m.distance_km").alias("distance_km"),
         F.col("_m.gap_min").alias("gap_min"),
         F.col("_m.weather_key").alias("weather_key"),
+        F.when(F.col("_m").isNull(), F.lit("no weather on collision date")).alias("reason"),
     ).drop("_m")
-    rejects = best.where(F.col("_m").isNull()).select("record", F.lit("no weather on collision date").alias("reason"))
-    return matched, rejects
+
+
+def match_weather(collisions: DataFrame, weather_dim: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """(matched collisions, rejects) of :func:`match_weather_all`."""
+    allm = match_weather_all(collisions, weather_dim, k)
+    return allm.where(F.col("reason").isNull()).drop("reason"), allm.where(F.col("reason").isNotNull()).select(
+        "record", "reason")
 
 
 def events_by_day(event_dim: DataFrame) -> DataFrame:
@@ -140,14 +146,22 @@ def build_fact_table(
     ``collisions`` is the staged collision table; ``locations`` the location rows
     (only their records are used here); ``weather_dim`` carries ``weather_key``.
     """
+    allf = fact_with_reason(collisions, locations, weather_dim, event_dim, k)
+    return allf.where(F.col("reason").isNull()).drop("reason"), allf.where(F.col("reason").isNotNull()).select(
+        "record", "reason")
+
+
+def fact_with_reason(
+    collisions: DataFrame, locations: DataFrame, weather_dim: DataFrame, event_dim: DataFrame, k: int
+) -> DataFrame:
+    """Fact rows and rejects in one frame, told apart by ``reason`` (NULL for facts),
+    so that a single pass computes both."""
     located = collisions.join(locations.select("record"), "record", "left_semi")
-    matched, rejects = match_weather(located, weather_dim, k)
     ev = events_by_day(event_dim)
-    fact = (
-        matched.join(ev, "collision_date", "left")
+    return (
+        match_weather_all(located, weather_dim, k).join(ev, "collision_date", "left")
         .withColumn("event_keys", F.coalesce(F.col("event_keys"), F.array().cast("array<bigint>")))
         .withColumn("n_events", F.size("event_keys").cast("int"))
         .withColumns(fact_measures())
         .withColumn("time_key", F.col("weather_key"))
     )
-    return fact, rejects

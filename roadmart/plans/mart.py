@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roadmart.operators.keys import with_dense_keys
 from roadmart.operators.validate import split_valid
 from roadmart.plans import quality, staging
-from roadmart.plans.fact import build_fact_table
+from roadmart.plans.fact import fact_with_reason
 from roadmart.sources.stages import StageStore, code_version, file_signature, fingerprint, work_root
 from roadmart.sources.tables import RAW_SCHEMAS, RawTables, table_path
 
@@ -104,12 +104,8 @@ def build_mart(
     k = _k_candidates(s["stations"], params.min_time_candidates)
     fact_fp = fp("fact_all", "parsed", "located", "weather", "events") + f"-k{k}"
 
-    def fact_with_rejects() -> DataFrame:
-        # one pass writes matched rows (reason NULL) and rejects together
-        fact, rejects = build_fact_table(s["collisions"], s["locations"], s["weather"], s["events"], k)
-        return fact.withColumn("reason", F.lit(None).cast("string")).unionByName(rejects, allowMissingColumns=True)
-
-    s["fact_staged"] = store.stage("fact_staged", fact_fp, fact_with_rejects)
+    s["fact_staged"] = store.stage(
+        "fact_staged", fact_fp, lambda: fact_with_reason(s["collisions"], s["locations"], s["weather"], s["events"], k))
     s["fact_all"] = s["fact_staged"].where(F.col("reason").isNull()).drop("reason")
     s["fact_rejects"] = s["fact_staged"].where(F.col("reason").isNotNull()).select("record", "reason")
 

@@ -23,6 +23,7 @@ from roadmart.functions.timeparse import (
     normalize_date,
 )
 from roadmart.operators.keys import latest_per_key, with_dense_keys
+from roadmart.operators.partitions import spread_if_narrow
 from roadmart.operators.spatial import (
     containing_polygon,
     nearest_segment,
@@ -98,11 +99,15 @@ def collision_reject_reason() -> F.Column:
 def latest_parsed_collisions(raw: DataFrame) -> DataFrame:
     """Latest delivery per record, parsed, with a reject ``reason`` (NULL when clean).
 
+    Rows are parsed where they are scanned (a narrow scan is first spread over
+    the cores), then deduplicated: parsing is per row and deterministic, so the
+    latest row is the same either way, and the CPU-heavy parse never runs after
+    a shuffle that adaptive execution may have coalesced into a few tasks.
     Deduplication is a map-side-combined hash aggregate on record, so a record
     delivered many times never gathers its rows in one task.
     """
-    latest = latest_per_key(raw.drop("year", "control_state"), ["record"], "ingested_at")
-    return parse_collisions(latest).withColumn("reason", collision_reject_reason())
+    parsed = parse_collisions(spread_if_narrow(raw)).withColumn("reason", collision_reject_reason())
+    return latest_per_key(parsed, ["record"], "ingested_at")
 
 
 def split_collisions(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
