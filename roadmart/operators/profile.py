@@ -44,8 +44,9 @@ def approx_distinct_profile(
     map-side, and the plan stays small however many columns there are (one
     aggregate per column would carry every column's sketch registers in one
     row-wide buffer). Columns whose estimate is under ``exact_below`` are
-    recounted exactly in a second pass restricted to them; their distinct sets
-    are small, so the exact count is cheap.
+    recounted exactly in a second pass restricted to them: their values are
+    unpivoted and made distinct map-side, and the distinct sets are small, so
+    the exact count is cheap.
     """
     cols = list(cols or df.columns)
     hashed = df.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias(c) for c in cols])
@@ -57,7 +58,8 @@ def approx_distinct_profile(
     small = [c for c in cols if got.get(c, 0) < exact_below]
     exact = {}
     if small:
-        exact_row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
-        exact = {c: exact_row[c] for c in small}
+        values = df.select(*[F.col(c).cast("string").alias(c) for c in small]).unpivot([], small, "column_name", "v")
+        counted = values.where(F.col("v").isNotNull()).distinct().groupBy("column_name").count().collect()
+        exact = {c: 0 for c in small} | {r["column_name"]: r["count"] for r in counted}
     rows = [(c, int(exact.get(c, got.get(c, 0)))) for c in cols]
     return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
