@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "00 - Unknown"
 
-# Connector tokens the loader deletes from location text, case-sensitively.
+# Connector tokens deleted from location text, case-sensitively.
 REMOVED_TOKENS = ["TO BE DETERMINED", "@", "&", "btwn"]
 
-# Street suffixes that end a street phrase, in the loader's order of preference.
+# Street suffixes that end a street phrase, in order of preference.
 STREET_SUFFIXES = ["road", "rd", "ave", "way", "cres", "st", "dr", "pvt", "private", "pkwy", "parkway", "ramp"]
 
 # Shortest piece ending in a blank followed by a suffix; no word boundary, so

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def sphere_columns(lat: Column, lon: Column, degrees: bool = True) -> list[Column]:
     """(sx, sy, sz) on the unit sphere. With ``degrees=False`` the values are used
-    as radians directly, as the original study did."""
+    as radians directly, as the anomaly study does."""
     la, lo = (F.radians(lat), F.radians(lon)) if degrees else (lat, lon)
     return [F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)]
 
