@@ -11,7 +11,8 @@ def get_session(
     app: str = "roadmart",
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session: UTC, ANSI, adaptive execution with skew handling.
+    """Get or create a session: UTC, ANSI, adaptive execution with skew handling,
+    and the RocksDB state store for streams.
 
     On a cluster, pass no master and let ``spark-submit`` decide; size
     ``shuffle_partitions`` to the data (about 128-256 MB per partition).
@@ -25,6 +26,9 @@ def get_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # streaming state (latest row per record) grows with the data: keep it on local disk, not the heap
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for k, v in (conf or {}).items():
         b = b.config(k, v)
