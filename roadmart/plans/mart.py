@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.operators.keys import with_dense_keys
+from roadmart.operators.spatial import grid_cell
 from roadmart.operators.validate import split_valid
 from roadmart.plans import quality, staging
 from roadmart.plans.fact import fact_with_reason
@@ -65,8 +66,13 @@ def build_mart(
     m = Mart()
     s = m.stages
 
-    s["parsed"] = store.stage("parsed", fp("parsed", raw_inputs=("collision_reports",)),
-                              lambda: staging.latest_parsed_collisions(raw.collisions))
+    # Rows are ordered by grid cell within each partition (a local sort, no shuffle), so Parquet row-group
+    # statistics let area lookups such as in_box skip most of the staged table.
+    s["parsed"] = store.stage(
+        "parsed", fp("parsed", raw_inputs=("collision_reports",)),
+        lambda: staging.latest_parsed_collisions(raw.collisions).sortWithinPartitions(
+            grid_cell(F.col("latitude"), F.col("longitude"), params.lookup_cell_deg)),
+    )
     s["collisions"], s["collision_rejects"] = staging.split_collisions(s["parsed"])
     s["stations"] = store.stage("stations", fp("stations", raw_inputs=("weather_stations",)),
                                 lambda: staging.select_stations(raw.stations, params))

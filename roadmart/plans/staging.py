@@ -46,6 +46,7 @@ class MartParams:
     road_max_dist_m: float = 250.0
     polygon_band_m: float = 200.0
     min_time_candidates: int = 2
+    lookup_cell_deg: float = 0.01
 
 
 # Label columns filled with the unknown sentinel, and the pedestrian sentinel.
