@@ -81,16 +81,19 @@ def geodesic_km(
     def with_terms(s: Column) -> Column:
         return s.withField("t", F.struct(*[v.alias(k) for k, v in terms(s).items()]))
 
-    def step(s: Column, _x: Column) -> Column:
-        t = with_terms(s)["t"]
+    def step(s: Column, phase: Column) -> Column:
+        # Phases alternate: 1 updates lam from the stored terms, 0 recomputes the
+        # terms from the new lam. Storing the terms in the state keeps every
+        # reference to them a field access, so the expression stays small.
+        t = s["t"]
         cc = F.lit(f / 16.0) * t["c2a"] * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * t["c2a"]))
         new_lam = s["big_l"] + (F.lit(1.0) - cc) * F.lit(f) * t["sin_a"] * (
             t["sig"] + cc * t["sin_s"] * (t["c2sm"] + cc * t["cos_s"] * (F.lit(-1.0) + F.lit(2.0) * t["c2sm"] * t["c2sm"]))
         )
-        return s.withField("lam", new_lam)
+        return F.when(phase == 1, s.withField("lam", new_lam)).otherwise(with_terms(s))
 
     def finish(s: Column) -> Column:
-        t = with_terms(s)["t"]
+        t = s["t"]
         u_sq = t["c2a"] * F.lit((a * a - b * b) / (b * b))
         big_a = F.lit(1.0) + u_sq / 16384 * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - 175 * u_sq)))
         big_b = u_sq / 1024 * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - 47 * u_sq)))
@@ -103,7 +106,8 @@ def geodesic_km(
         )
         return F.when(t["sin_s"] == 0, F.lit(0.0)).otherwise(F.lit(b) * big_a * (t["sig"] - d_sigma) / 1000.0)
 
-    loop = F.aggregate(F.array_repeat(F.lit(0), iterations), start, step, finish)
+    phases = F.flatten(F.array_repeat(F.array(F.lit(1), F.lit(0)), iterations))
+    loop = F.aggregate(phases, with_terms(start), step, finish)
     return F.when(_all_present(lat1, lon1, lat2, lon2), loop)
 
 
