@@ -49,9 +49,7 @@ def band_semi_join(obs: DataFrame, obs_ts: str, events: DataFrame, event_ts: str
     return o.join(hits, "_os", "left_semi").drop("_os", "_ob")
 
 
-def interval_days(
-    intervals: DataFrame, start: str, end: str, day_col: str = "day", max_days: int | None = None
-) -> DataFrame:
+def interval_days(intervals: DataFrame, start: str, end: str, day_col: str = "day") -> DataFrame:
     """Explode each interval [start, end] (inclusive dates) to one row per day.
 
     Intervals whose end precedes their start produce no rows. The result has one
@@ -59,8 +57,6 @@ def interval_days(
     """
     days = F.sequence(F.col(start), F.col(end))
     valid = F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
-    if max_days is not None:
-        valid = valid & (F.datediff(F.col(end), F.col(start)) < max_days)
     return intervals.where(valid).withColumn(day_col, F.explode(days))
 
 

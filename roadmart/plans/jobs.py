@@ -461,8 +461,8 @@ def outlier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.option("header", True).schema(clusters.schema).csv(f"{folder}/profile_0.csv")
 
 
-def anomaly_profiles(spark: SparkSession, data_dir: str, fraction: float = 0.5) -> DataFrame:
-    """One trained map per feature profile; the union of their outlier clusters."""
+def anomaly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One map per feature profile, trained on every row; the union of their outlier clusters."""
     from roadmart.operators import som
     from roadmart.plans import anomaly
 
@@ -471,7 +471,7 @@ def anomaly_profiles(spark: SparkSession, data_dir: str, fraction: float = 0.5)
     out = None
     for n, prof in enumerate(anomaly.PROFILES):
         feats = anomaly.features(star, prof)
-        cl = anomaly.profile_outliers(feats, prof, p, fraction).withColumn("profile", F.lit(n))
+        cl = anomaly.profile_outliers(feats, prof, p, 1.0).withColumn("profile", F.lit(n))
         anomaly.export_clusters(spark, cl, f"profile_{n}")
         out = cl if out is None else out.unionByName(cl)
     return out.select("profile", "cluster", "record", "latitude", "longitude", "distance")

@@ -158,13 +158,20 @@ def build_mart(
             "weather_key", F.col("event_keys").alias("event_key"), "fatal", "intersection", "num_pedestrians",
             "record", "station_id", "weather_time", "distance_km", "gap_min", "n_events"),
     }
+    build_fact_table = builders["fact_table"]
+
+    def checked_fact_table() -> DataFrame:
+        """The fact table, once all keys hold: a mart that fails is never committed."""
+        table = build_fact_table()
+        problems = quality.key_violations({**m.tables, "fact_table": table}).limit(1).collect()
+        if problems:
+            raise ValueError(f"mart key check failed: {problems[0]}")
+        return table
+
+    builders["fact_table"] = checked_fact_table
     for name in MART_TABLES:  # fact_table last: its commit marks the mart complete
         m.tables[name] = store.stage(f"mart_{name}", mart_fp, builders[name])
     m.built, m.reused, m.seconds = store.built, store.reused, store.seconds
-    if "mart_fact_table" in store.built:
-        problems = quality.key_violations(m.tables).limit(1).collect()
-        if problems:
-            raise ValueError(f"mart key check failed: {problems[0]}")
     if register:
         for name, df in m.tables.items():
             df.createOrReplaceTempView(name)

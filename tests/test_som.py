@@ -6,11 +6,8 @@ import pytest
 from roadmart.operators import som
 
 
-def _codebook():
-    w = np.zeros((5, 5, 1))
-    w[2, 3] = 5.0
-    w[1, 1] = 2.0
-    return w
+#: Two rows of three nodes, at the corners of two 3 by 4 rectangles.
+GRID = np.array([[[0.0, 0.0], [3.0, 0.0], [6.0, 0.0]], [[0.0, 4.0], [3.0, 4.0], [6.0, 4.0]]])
 
 
 def _rows(spark, values):
@@ -18,32 +15,29 @@ def _rows(spark, values):
                                  "record string, features array<double>")
 
 
-def test_decay_and_kernel():
-    assert som.asymptotic_decay(1.0, 2, 3) == pytest.approx(1 / (1 + 2 / 1.5))
-    g = som.gaussian(5, 5, (2, 2), 1.0)
-    assert g.reshape(-1).argmax() == 12 and g.max() == 1.0
+def test_rate_halves_midway_and_kernel_falls_with_grid_distance():
+    assert som.asymptotic_decay(0.8, 0, 10) == 0.8
+    assert som.asymptotic_decay(0.8, 5, 10) == pytest.approx(0.4)
+    near = som.gaussian(3, 4, (0, 1), 0.7)
+    for i, j in [(0, 1), (0, 3), (2, 0)]:
+        p = i**2 + (j - 1) ** 2
+        assert near[i, j] == pytest.approx(np.exp(-p / (2 * np.pi * 0.49)))
 
 
-def test_winners_hits_members_quantize_error(spark):
-    w = _codebook()
-    df = _rows(spark, [[5], [2]])
-    win = {r.record: (r.i, r.j, r.distance) for r in som.winners(df, w).collect()}
-    assert win == {"r0": (2, 3, 0.0), "r1": (1, 1, 0.0)}
-    hits = {(r.i, r.j): r.hits for r in som.hit_counts(spark, som.winners(df, w), 5, 5).collect()}
-    assert len(hits) == 25 and hits[(2, 3)] == 1 and hits[(1, 1)] == 1 and sum(hits.values()) == 2
-    assert som.quantization_error(som.winners(df, w)).first().error == 0.0
-    q = {r.record: r.quantized for r in som.quantize(som.winners(_rows(spark, [[4], [2]]), w), som.codebook_frame(spark, w)).collect()}
-    assert q == {"r0": [5.0], "r1": [2.0]}
-    assert som.quantization_error(som.winners(_rows(spark, [[4], [1]]), w)).first().error == pytest.approx(1.0)
-    mem = {(r.i, r.j): r.records for r in som.members(som.winners(df, w)).collect()}
-    assert mem == {(2, 3): ["r0"], (1, 1): ["r1"]}
-
-
-def test_activation_minimum(spark):
-    act = som.activation(_rows(spark, [[5]]), _codebook()).collect()
-    assert len(act) == 25
-    best = min(act, key=lambda r: (r.distance, r.i * 5 + r.j))
-    assert best.i * 5 + best.j == 13
+def test_scores_on_a_rectangular_map(spark):
+    rows = _rows(spark, [[3, 0], [6, 7], [0, 1], [2, 0]])  # distances 0, 3, 1 and 1 to their nodes
+    win = som.winners(rows, GRID)
+    assert {r.record: (r.i, r.j, r.distance) for r in win.collect()} == {
+        "r0": (0, 1, 0.0), "r1": (1, 2, 3.0), "r2": (0, 0, 1.0), "r3": (0, 1, 1.0)}
+    assert som.quantization_error(win).first().error == pytest.approx(1.25)
+    hits = {(r.i, r.j): r.hits for r in som.hit_counts(spark, win, 2, 3).collect()}
+    assert hits == {(0, 0): 1, (0, 1): 2, (0, 2): 0, (1, 0): 0, (1, 1): 0, (1, 2): 1}
+    members = {(r.i, r.j): sorted(r.records) for r in som.members(win).collect()}
+    assert members == {(0, 0): ["r2"], (0, 1): ["r0", "r3"], (1, 2): ["r1"]}
+    near = {r.record: r.quantized for r in som.quantize(win, som.codebook_frame(spark, GRID)).collect()}
+    assert near == {"r0": [3.0, 0.0], "r1": [6.0, 4.0], "r2": [0.0, 0.0], "r3": [3.0, 0.0]}
+    act = {(r.i, r.j): r.distance for r in som.activation(_rows(spark, [[3, 4]]), GRID).collect()}
+    assert act == pytest.approx({(0, 0): 5, (0, 1): 4, (0, 2): 5, (1, 0): 3, (1, 1): 0, (1, 2): 3})
 
 
 def test_distance_map_matches_numpy(spark):
@@ -124,13 +118,13 @@ def test_training_is_seeded_unit_length_and_improves(spark):
     assert e1 < e0
 
 
-def test_single_row_init_is_that_row(spark):
+def test_start_draws_rows_and_scales_them_to_length_one(spark):
     from roadmart.operators.ranks import with_global_rank
 
-    df = _rows(spark, [[1.0, 0.0]])
-    ranked = with_global_rank(df, ["record"], "rank")
-    init = som.init_from_rows(ranked, 1, som.SomParams(rows=2, cols=2))
-    assert all(r.weights == [1.0, 0.0] for r in init.collect())
+    ranked = with_global_rank(_rows(spark, [[3.0, 4.0], [0.0, 2.0]]), ["record"], "rank")
+    init = som.init_from_rows(ranked, 2, som.SomParams(rows=3, cols=3)).collect()
+    assert len(init) == 9
+    assert {tuple(np.round(r.weights, 6)) for r in init} <= {(0.6, 0.8), (0.0, 1.0)}
 
 
 def test_outliers_and_clusters(spark):
