@@ -105,6 +105,8 @@ class Coder:
                 part[low:low + len(now)] = now
                 x = self.freq[now] * (x >> np.uint32(16)) + slot - self.start[now]
                 empty = np.flatnonzero(x < 1 << 16)
+                if place + len(empty) > len(units):
+                    raise ValueError("a block ends before its tokens do")
                 x[empty] = (x[empty] << np.uint32(16)) | units[place:place + len(empty)]
                 place += len(empty)
                 state[:len(now)] = x
