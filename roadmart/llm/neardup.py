@@ -1,12 +1,13 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 A document's sketch is the k smallest hashes of its shingles, all from one hash function.
-Inverted lists of retained values show which documents overlap. Only documents of which
-enough values are shared go on, and each enters the lists of its rarest shared values: two
-similar documents agree on so much that they meet in one of these. Within a list, documents
-are first compared with one centre, and then only with documents that no link has joined to
-them yet; so a large group of near copies costs about one comparison per copy. The sketch of
-a pair's union estimates its similarity, and the full sets decide.
+Inverted lists of retained values show which documents overlap, and only those of which enough
+values are shared go on. Each of them enters the lists of its rarest shared values: two
+similar documents agree on so much that they meet in one of these. Short lists give their
+pairs. In a long list, documents are first compared with one centre, and then only with
+documents that no link has joined to them yet; so a large group of near copies costs about one
+comparison per copy. The sketch of a pair's union estimates its similarity, and the full sets
+decide.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from roadmart.llm.words import shingle_sets
 SKETCH = 64
 #: Standard deviations by which a sketch may understate a similarity.
 SLACK = 5.0
+#: Lists of up to this many sets give all their pairs.
+SHORT_LIST = 16
 #: Ratio between the set sizes that one size class spans.
 CLASS_RATIO = 1.04
 
@@ -94,42 +97,57 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, k: int) -> DataFr
     return pairs.join(one, "a").join(two, "b").where(F.when(hopeful, alike).otherwise(False)).select("a", "b")
 
 
-def _meeting_places(nodes: DataFrame, docs: DataFrame, text_col: str, words: int, percent: int,
-                    k: int) -> tuple[DataFrame, DataFrame]:
-    """Lists in which similar documents meet, and the full sets of the documents in them."""
+def _candidates(nodes: DataFrame, docs: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
+    """``node`` and full ``set`` of the documents whose retained values overlap enough with others."""
     p = percent / 100
     values = nodes.select("node", F.size("sketch").alias("m"), F.explode("sketch").alias("value"))
     counts = values.groupBy("value").agg(F.count("*").alias("df")).where(F.col("df") > 1)
-    shared = values.join(counts, "value")
+    overlap = values.join(counts.select("value"), "value").groupBy("node", "m").agg(F.count("*").alias("held"))
     # of m retained values, a similar document has p m, less the sketch's spread
-    least = F.greatest(F.lit(1), F.ceil(F.col("m") * p - SLACK * F.sqrt(F.col("m") * F.lit(p * (1 - p)))))
-    least = F.when(F.col("m") < F.lit(p * k), F.ceil(F.col("m") * F.lit(p) - 1e-9)).otherwise(least)
-    by_node = Window.partitionBy("node")
-    shared = shared.withColumns({
-        "unique": F.col("m") - F.count("*").over(by_node),
-        "rank": F.row_number().over(by_node.orderBy("df", "value")),
+    least = F.col("m") * F.lit(p) - SLACK * F.sqrt(F.col("m") * F.lit(p * (1 - p)))
+    chosen = nodes.join(overlap.where(F.col("held") >= least).select("node"), "node", "left_semi").select("node", "id")
+    sets = docs.join(chosen, docs["_id"] == chosen["id"]).select("node", full_set(F.col(text_col), words).alias("set"))
+    return staged(sets.dropDuplicates(["node"]), "shingle-sets")
+
+
+def _meetings(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs from short lists, and the places in long lists where other similar documents meet.
+
+    In the order from rare to common values, two similar sets share one of the first few. If
+    that one is in few sets, its list gives the pair. Else they have none of their rare values
+    in common; so each can only be similar to sets of limited size, and documents with many
+    changes of their own stay out of a group's long lists.
+    """
+    p = percent / 100
+    values = sets.select("node", F.size("set").alias("n"), F.explode("set").alias("value"))
+    counts = values.groupBy("value").agg(F.count("*").alias("df")).where(F.col("df") > 1)
+    node = Window.partitionBy("node")
+    ranked = values.join(counts, "value").withColumns({
+        "unique": F.col("n") - F.count("*").over(node),
+        "common": F.count(F.when(F.col("df") > SHORT_LIST, 1)).over(node),
+        "rank": F.row_number().over(node.orderBy("df", "value")),
     })
-    lists = staged(
-        shared.where(F.col("unique") + F.col("rank") <= F.col("m") - least + 1).select("node", "value"), "lists")
+    low = F.ceil(F.col("n") * percent / 100)
+    entries = staged(
+        ranked.where(F.col("unique") + F.col("rank") <= F.col("n") - low + 1)
+        .select("node", "n", "value", "df", "common"), "lists")
 
-    chosen = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("node", "id")
-    sets = docs.join(chosen, docs["_id"] == chosen["id"]).select("node", full_set(F.col(text_col), words).alias("set"))
-    sets = staged(sets.dropDuplicates(["node"]), "shingle-sets")
-    all_values = sets.select("node", F.explode("set").alias("value"))
-    common = all_values.groupBy("value").agg(F.count("*").alias("df")).where(F.col("df") > 1).select("value")
-    overlap = all_values.join(common, "value").groupBy("node").agg(F.count("*").alias("common"))
-    # a set of n with c common values can only be similar to sets of these sizes
-    sizes = sets.select("node", F.size("set").alias("n")).join(overlap, "node").withColumns({
-        "low": F.ceil(F.col("n") * percent / 100),
-        "high": F.floor(F.col("common") * (100 + percent) / percent + 1e-9) - F.col("n"),
-    }).where(F.col("low") <= F.col("high"))
-    size_class = lambda n: F.floor(F.ln(n.cast("double")) / F.lit(float(np.log(CLASS_RATIO))) + 1e-9)
+    short = entries.where(F.col("df") <= SHORT_LIST)
+    other = short.select("value", F.col("node").alias("b"), F.col("n").alias("_n"))
+    fits = (F.col("n") * 100 >= F.col("_n") * percent) & (F.col("_n") * 100 >= F.col("n") * percent)
+    pairs = short.join(other, "value").where((F.col("node") < F.col("b")) & fits).select(F.col("node").alias("a"), "b")
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.ln(n.cast("double")) / F.lit(float(np.log(CLASS_RATIO))) + 1e-9)
+
+    high = F.floor(F.col("common") * (1 + p) / p + 1e-9) - F.col("n")
+    long = entries.where(F.col("df") > SHORT_LIST).withColumns({"low": low, "high": high}).where("low <= high")
     own = size_class(F.col("n"))
     upto = F.least(own, size_class(F.col("high")))
-    places = lists.join(sizes, "node").select(
+    places = long.select(
         "value", "node", own.alias("own"), (F.col("n") - F.col("common")).alias("odd"),
         F.explode(F.sequence(F.least(size_class(F.col("low")), upto), upto)).alias("class"))
-    return staged(places.withColumn("host", F.col("own") == F.col("class")).drop("own"), "places"), sets
+    return pairs.distinct(), staged(places.withColumn("host", F.col("own") == F.col("class")).drop("own"), "places")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -151,13 +169,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         coded.where(F.col("n") > 0).groupBy("node").agg(F.min("_id").alias("id")), "classes")
     nodes = coded.join(classes, (coded["node"] == classes["node"]) & (coded["_id"] == classes["id"])).select(
         classes["node"], "id", "sketch")
-    places, sets = _meeting_places(nodes, rows, "_text", words, percent, k)
+    sets = _candidates(nodes, rows, "_text", words, percent)
+    pairs, places = _meetings(sets, percent)
 
     group = ["value", "class"]
     centres = places.where("host").groupBy(*group).agg(F.min(F.struct("odd", "node")).alias("centre"))
     spokes = places.join(centres, group).select(
         F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-    links = staged(_verified(spokes.where("a != b").distinct(), sets, percent, k), "links")
+    links = staged(_verified(spokes.where("a != b").union(pairs).distinct(), sets, percent, k), "links")
     labels = connected_components(links)
 
     # what the centres have not joined is compared pair by pair
