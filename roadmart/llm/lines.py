@@ -45,7 +45,9 @@ def recurring_lines(docs: DataFrame, text_col: str, min_docs: int, depth: int, m
         lines.select("leaf", "_row").distinct().groupBy("leaf").count()
         .where(F.col("count") >= min_docs).select("leaf")
     )
-    shared = staged(lines.join(leaves, "leaf").select("_row", "line", "leaf", "words"), "shared-lines")
+    # plain lines are shuffled to their leaf; their words, which take more room, are cut again afterwards
+    shared = lines.select("_row", "line", "leaf", "text").join(leaves, "leaf")
+    shared = staged(shared.select("_row", "line", "leaf", _words(F.col("text")).alias("words")), "shared-lines")
     words = shared.select("_row", "line", "leaf", F.size("words").alias("size"), F.posexplode("words").alias("at", "raw"))
     words = words.select("_row", "line", "leaf", "size", "at", _masked(F.col("raw")).alias("word"))
     constant = (
