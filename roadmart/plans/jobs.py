@@ -237,6 +237,14 @@ def append_collision_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---- match diagnostics -------------------------------------------------------
 
+def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours, temperature gaps and repeats per selected station and year."""
+    from roadmart.plans import quality, staging
+
+    selected = staging.select_stations(read_raw(spark, data_dir, "weather_stations"))
+    return quality.weather_coverage(read_raw(spark, data_dir, "weather_hourly"), selected)
+
+
 def station_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: matched collisions, mean and largest distance, mean time gap."""
     f = mart(spark, data_dir).stages["fact_all"]

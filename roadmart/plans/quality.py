@@ -67,3 +67,25 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for fk, (dim, dim_key) in FOREIGN_KEYS.items():
         out = out.unionByName(orphan_keys(tables["fact_table"], "fact_table", fk, tables[dim], dim_key))
     return out
+
+
+def weather_coverage(
+    weather: DataFrame, selected: DataFrame, first_year: int = 2013, last_year: int = 2017
+) -> DataFrame:
+    """Per selected station and year, how complete the delivered hourly weather is.
+
+    An hour counts once however often it is delivered. ``no_temp_after`` counts hours that
+    stay without a temperature once later gaps are filled: those before the station's first
+    known one.
+    """
+    rows = weather.where(F.year("date_time") >= first_year).select("station_name", "date_time", "temp_c")
+    hours = rows.join(selected.select("station_id", "name"), F.col("station_name") == F.col("name")).groupBy(
+        "station_id", "date_time").agg(F.count(F.lit(1)).alias("rows"), F.count("temp_c").alias("known"))
+    first = hours.where("known > 0").groupBy("station_id").agg(F.min("date_time").alias("first_known"))
+    unfilled = F.col("first_known").isNull() | (F.col("date_time") < F.col("first_known"))
+    found = hours.join(first, "station_id", "left").groupBy("station_id", F.year("date_time").alias("year")).agg(
+        F.count(F.lit(1)).alias("hours"), F.count_if(F.col("known") == 0).alias("no_temp_before"),
+        F.count_if(unfilled).alias("no_temp_after"), F.count_if(F.col("rows") > 1).alias("repeated_hours"))
+    years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
+    return selected.select("station_id", "name", years).join(found, ["station_id", "year"], "left").fillna(0).select(
+        "station_id", "name", "year", "hours", "no_temp_before", "no_temp_after", "repeated_hours")
