@@ -65,9 +65,31 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int = 20, t
     return cells.drop("_off", *goals)
 
 
+def draw_scale(factors: DataFrame, share: float) -> float:
+    """The scale at which drawing each cell with probability ``min(1, scale * weight)`` is expected
+    to give ``share`` of all tokens.
+
+    Cells whose probability has reached 1 can't give more, so the others make up for them. The
+    scale only grows from step to step and is exact once no further cell reaches 1.
+    """
+    scale = 0.0
+    while True:
+        full = F.col("weight") * F.lit(scale) >= 1
+        r = factors.where("weight > 0").agg(
+            F.sum("tokens").alias("all"), F.coalesce(F.sum(F.when(full, F.col("tokens"))), F.lit(0.0)).alias("full"),
+            F.sum(F.when(~full, F.col("tokens") * F.col("weight"))).alias("open")).first()
+        if not r["open"]:
+            return scale or 1.0
+        new = (share * r["all"] - r["full"]) / r["open"]
+        if new <= scale * (1 + 1e-9):
+            return scale
+        scale = new
+
+
 def sample_mixture(
     docs: DataFrame, dims: Sequence[str] = ("source", "lang", "topic"), tokens_col: str = "tokens",
     id_col: str = "doc_id", targets: Mapping[str, DataFrame] | None = None, power: float = 0.7, seed: int = 11,
+    draw_share: float | None = None,
 ) -> DataFrame:
     """Add ``weight``, ``probability`` and ``selected``; columns of these names are replaced.
 
@@ -76,6 +98,9 @@ def sample_mixture(
     documents as that allows. ``selected`` compares it with a hash of the document's id;
     rows with equal ids in one cell share their fate. NULL is a value of its own in every
     dimension. Without ``targets``, each dimension's shares are tempered by ``power``.
+
+    The rarest cell thus decides how much is drawn. With ``draw_share``, that share of all
+    tokens is drawn instead: scarce cells are taken whole, and the others keep their proportions.
     """
     keys = {f"_cell_{i}": F.coalesce(F.col(d).cast("string"), F.lit(NONE)) for i, d in enumerate(dims)}
     rows = docs.drop("weight", "probability", "selected").withColumns(keys)
@@ -83,12 +108,15 @@ def sample_mixture(
     cells = staged(rows.groupBy(*keys).agg(F.sum(count).alias("tokens")), "cells")
     goals = {
         k: targets[d] if targets and d in targets else tempered_shares(cells, k, power) for k, d in zip(keys, dims)}
-    factors = staged(rake(cells, goals).select(*keys, F.col("factor").alias("weight")), "factors")
-    largest = factors.agg(F.max("weight")).first()[0] or 1.0
+    factors = staged(rake(cells, goals).select(*keys, "tokens", F.col("factor").alias("weight")), "factors")
+    if draw_share is None:
+        scale = 1 / (factors.agg(F.max("weight")).first()[0] or 1.0)
+    else:
+        scale = draw_scale(factors, draw_share)
     uniform = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) * F.lit(2.0**-53)
     return (
-        rows.join(factors, list(keys), "left")
-        .withColumn("probability", F.coalesce(F.col("weight") / F.lit(largest), F.lit(0.0)))
+        rows.join(factors.drop("tokens"), list(keys), "left")
+        .withColumn("probability", F.coalesce(F.least(F.lit(1.0), F.col("weight") * F.lit(scale)), F.lit(0.0)))
         .withColumn("selected", uniform < F.col("probability"))
         .drop(*keys)
     )

@@ -110,6 +110,17 @@ def test_mixture_meets_all_targets(spark):
     assert np.allclose(drawn / drawn.sum(), [.2, .3, .5], atol=.05)
 
 
+def test_mixture_draws_the_given_share(spark):
+    rows = [(i, "rare" if i % 50 == 0 else "small" if i % 5 == 0 else "large", None, "t", 10) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, topic string, tokens bigint")
+    out = sample_mixture(docs, power=0.5, draw_share=0.8).toPandas()
+    by = out.groupby("source").probability.first()
+    assert by["rare"] == by["small"] == 1 and by["large"] < 1
+    assert abs(out.probability.mean() - 0.8) < 1e-6 and abs(out.selected.mean() - 0.8) < 0.02
+    assert sample_mixture(docs.limit(0), draw_share=0.8).count() == 0
+    assert sample_mixture(docs, draw_share=1.0).where("selected").count() == 8000
+
+
 def test_new_shards_only_take(spark):
     rows = assign_shards(spark.range(5000), ["id"], [1, 1, 2]).toPandas()
     moved = rows[rows["shard"] != rows["grown_shard"]]
