@@ -42,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Even out sources, languages and topics a little, so that few documents are given up."""
-    return sample_mixture(with_mixture_columns(docs), power=0.9).where("selected").select(*docs.columns)
+    """Even out sources, languages and topics a little, giving up a tenth of all tokens."""
+    return sample_mixture(with_mixture_columns(docs), power=0.9, draw_share=0.9).where("selected").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
