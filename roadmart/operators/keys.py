@@ -50,15 +50,3 @@ def with_dense_keys(
         .withColumn(key_name, (F.col("_ko") + F.col("_kr")).cast("long"))
         .drop("_kb", "_ko", "_kr")
     )
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Returns the frame (hinted or not) and whether it was hinted; beyond the
-    bound the caller's join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False

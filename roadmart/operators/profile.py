@@ -33,33 +33,15 @@ def distinct_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return as_text.unpivot([], list(cols), "column_name", "value").distinct()
 
 
-def approx_distinct_profile(
-    df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """(column_name, approx_distinct): HyperLogLog++ estimates of non-NULL distinct counts.
+def approx_distinct_profile(df: DataFrame, cols: Sequence[str] | None = None, log_size: int = 14) -> DataFrame:
+    """(column_name, approx_distinct): estimated numbers of distinct non-NULL values, in one pass.
 
-    Each value is reduced to its 64-bit hash and the hashes are unpivoted into
-    (column_name, hash), so a single HyperLogLog++ aggregate grouped by column
-    serves every column: one sketch buffer per column and task is merged
-    map-side, and the plan stays small however many columns there are (one
-    aggregate per column would carry every column's sketch registers in one
-    row-wide buffer). Columns whose estimate is under ``exact_below`` are
-    recounted exactly in a second pass restricted to them: their values are
-    unpivoted and made distinct map-side, and the distinct sets are small, so
-    the exact count is cheap.
+    Values are reduced to 64-bit hashes and unpivoted into (column_name, hash), so one theta
+    sketch per column and task is merged map-side, however many columns there are. A sketch
+    keeps up to ``2 ** log_size`` hashes: smaller sets are counted exactly, and larger ones
+    with a standard error of ``2 ** (-log_size / 2)``, 0.8% by default.
     """
     cols = list(cols or df.columns)
     hashed = df.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias(c) for c in cols])
-    est = (
-        hashed.unpivot([], cols, "column_name", "h").where(F.col("h").isNotNull())
-        .groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("n"))
-    )
-    got = {r["column_name"]: r["n"] for r in est.collect()}
-    small = [c for c in cols if got.get(c, 0) < exact_below]
-    exact = {}
-    if small:
-        values = df.select(*[F.col(c).cast("string").alias(c) for c in small]).unpivot([], small, "column_name", "v")
-        counted = values.where(F.col("v").isNotNull()).distinct().groupBy("column_name").count().collect()
-        exact = {c: 0 for c in small} | {r["column_name"]: r["count"] for r in counted}
-    rows = [(c, int(exact.get(c, got.get(c, 0)))) for c in cols]
-    return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
+    return hashed.unpivot([], cols, "column_name", "h").groupBy("column_name").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("h", log_size)).alias("approx_distinct"))

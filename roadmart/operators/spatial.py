@@ -1,8 +1,8 @@
 """Spatial joins on projected (metre) coordinates, as equi joins on grid keys.
 
 Layers are indexed once into small tables keyed by a grid cell or a
-horizontal band; points look up their own key with an equi join (broadcast
-after a size check, else a shuffle join) and finish the exact test with
+horizontal band; points look up their own key with an equi join (Spark broadcasts
+the index while it is small in bytes) and finish the exact test with
 higher-order array functions, so there is no nested-loop join and no
 explode of point-candidate pairs.
 """
@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.operators.keys import bounded_broadcast
-
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def _path_segments(path: Column) -> Column:
     n = F.size(path)
@@ -70,11 +66,10 @@ def nearest_segment(
     on the last bit of floating point.
     """
     d = float(max_dist)
-    idx, _ = bounded_broadcast(index, MAX_BROADCAST_ROWS)
     px, py = F.col(x), F.col(y)
     keyed = points.withColumn("_cx", F.floor(px / d)).withColumn("_cy", F.floor(py / d))
     joined = keyed.join(
-        idx.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy"), ["_cx", "_cy"], "left"
+        index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy"), ["_cx", "_cy"], "left"
     )
     scored = F.transform(
         F.coalesce(F.col("segs"), F.array()),
@@ -128,10 +123,9 @@ def containing_polygon(
     polygon get NULL.
     """
     h = float(band)
-    idx, _ = bounded_broadcast(index, MAX_BROADCAST_ROWS)
     px, py = F.col(x), F.col(y)
     keyed = points.withColumn("_band", F.floor(py / h))
-    joined = keyed.join(idx.withColumnRenamed("band", "_band"), "_band", "left")
+    joined = keyed.join(index.withColumnRenamed("band", "_band"), "_band", "left")
 
     def crosses(e: Column) -> Column:
         return ((e["y1"] > py) != (e["y2"] > py)) & (

@@ -111,13 +111,6 @@ def match_weather_all(collisions: DataFrame, weather_dim: DataFrame, k: int) ->
     ).drop("_m")
 
 
-def match_weather(collisions: DataFrame, weather_dim: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """(matched collisions, rejects) of :func:`match_weather_all`."""
-    allm = match_weather_all(collisions, weather_dim, k)
-    return allm.where(F.col("reason").isNull()).drop("reason"), allm.where(F.col("reason").isNotNull()).select(
-        "record", "reason")
-
-
 def events_by_day(event_dim: DataFrame) -> DataFrame:
     """(day, event_keys, event_names): events running on each day, keys and names
     sorted. One row per covered day, so the table is bounded by the calendar span."""
@@ -138,25 +131,13 @@ def fact_measures() -> dict[str, F.Column]:
     }
 
 
-def build_fact_table(
-    collisions: DataFrame, locations: DataFrame, weather_dim: DataFrame, event_dim: DataFrame, k: int
-) -> tuple[DataFrame, DataFrame]:
-    """One fact row per located collision with a weather match; the rest are rejects.
+def fact_with_reason(collisions: DataFrame, weather_dim: DataFrame, event_dim: DataFrame, k: int) -> DataFrame:
+    """Fact rows and rejects of the staged collisions that have coordinates, in one frame.
 
-    ``collisions`` is the staged collision table; ``locations`` the location rows
-    (only their records are used here); ``weather_dim`` carries ``weather_key``.
+    They are told apart by ``reason`` (NULL for facts), so a single pass computes both.
+    ``weather_dim`` carries ``weather_key``.
     """
-    allf = fact_with_reason(collisions, locations, weather_dim, event_dim, k)
-    return allf.where(F.col("reason").isNull()).drop("reason"), allf.where(F.col("reason").isNotNull()).select(
-        "record", "reason")
-
-
-def fact_with_reason(
-    collisions: DataFrame, locations: DataFrame, weather_dim: DataFrame, event_dim: DataFrame, k: int
-) -> DataFrame:
-    """Fact rows and rejects in one frame, told apart by ``reason`` (NULL for facts),
-    so that a single pass computes both."""
-    located = collisions.join(locations.select("record"), "record", "left_semi")
+    located = collisions.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     ev = events_by_day(event_dim)
     return (
         match_weather_all(located, weather_dim, k).join(ev, "collision_date", "left")

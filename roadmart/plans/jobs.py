@@ -21,20 +21,21 @@ from roadmart.operators.spatial import grid_cell, in_box
 from roadmart.operators.temporal import interpolate_by_position
 from roadmart.plans import deliveries, quality, reports
 from roadmart.plans.fact import FACT_COLUMNS, events_by_day
-from roadmart.plans.mart import Mart, build_mart, table_counts
+from roadmart.plans.mart import Mart, build_mart, input_signature, table_counts
 from roadmart.plans.staging import LOCATION_COLUMNS, UNKNOWN, WEATHER_COLUMNS
-from roadmart.sources.stages import new_run_folder, work_root
+from roadmart.sources.stages import fingerprint, new_run_folder, work_root
 from roadmart.sources.tables import read_raw
 
-_MARTS: dict[tuple[int, str], Mart] = {}
+_MARTS: dict[tuple[int, str], tuple[dict[str, str], Mart]] = {}
 
 
 def mart(spark: SparkSession, data_dir: str, refresh: bool = False) -> Mart:
-    """The mart of ``data_dir``: built once per session, resumed from committed stages."""
-    key = (id(spark), data_dir)
-    if refresh or key not in _MARTS:
-        _MARTS[key] = build_mart(spark, data_dir, refresh=refresh)
-    m = _MARTS[key]
+    """The mart of ``data_dir``: built once per session and state of its raw tables, resumed
+    from committed stages."""
+    key, inputs = (id(spark), data_dir), input_signature(spark, data_dir)
+    if refresh or key not in _MARTS or _MARTS[key][0] != inputs:
+        _MARTS[key] = inputs, build_mart(spark, data_dir, refresh=refresh)
+    m = _MARTS[key][1]
     for name, df in m.tables.items():
         df.createOrReplaceTempView(name)
     return m
@@ -480,18 +481,25 @@ def anomaly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     for n, prof in enumerate(anomaly.PROFILES):
         feats = anomaly.features(star, prof)
         cl = anomaly.profile_outliers(feats, prof, p, 1.0).withColumn("profile", F.lit(n))
-        anomaly.export_clusters(spark, cl, f"profile_{n}")
+        folder = anomaly.export_clusters(spark, cl.drop("profile"), f"profile_{n}")
+        cl = spark.read.option("header", True).schema(cl.drop("profile").schema).csv(f"{folder}/profile_{n}.csv")
+        cl = cl.withColumn("profile", F.lit(n))
         out = cl if out is None else out.unionByName(cl)
     return out.select("profile", "cluster", "record", "latitude", "longitude", "distance")
 
 
 # ---- streams -----------------------------------------------------------------
 
+#: Raise this when a stream's state or log changes its columns: it then starts anew.
+STREAM_FORMAT = 1
+
+
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    from roadmart.sources.stages import code_version, file_signature, fingerprint
+    """The stream's own folder: files added to ``data_dir`` later continue the same stream.
 
-    sig = file_signature(spark, data_dir)
-    return f"{work_root(spark)}/roadmart/streams/{name}/{fingerprint([sig, code_version()])}"
+    Files must be added under new names, since a stream reads each name once.
+    """
+    return f"{work_root(spark)}/roadmart/streams/{name}/{fingerprint([data_dir, STREAM_FORMAT])}"
 
 
 def stream_collision_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,10 +522,8 @@ def stream_collision_weather_match(spark: SparkSession, data_dir: str) -> DataFr
     from roadmart.streaming.ingest import collision_weather_match
 
     m = mart(spark, data_dir)
-    raw_roads = read_raw(spark, data_dir, "road_segments")
-    polys = read_raw(spark, data_dir, "neighbourhoods")
     k = max(2, m.stages["stations"].count())
     matches, _rejects = collision_weather_match(
-        spark, data_dir, _stream_dir(spark, data_dir, "collision_weather_match"), raw_roads, polys, m.stages["weather"], k
+        spark, data_dir, _stream_dir(spark, data_dir, "collision_weather_match"), m.stages["weather"], k
     )
     return matches

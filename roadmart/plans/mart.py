@@ -39,6 +39,11 @@ class Mart:
         return self.tables[name] if name in self.tables else self.stages[name]
 
 
+def input_signature(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Per raw table, what tells its current files from earlier ones."""
+    return {n: file_signature(spark, table_path(data_dir, n)) for n in RAW_SCHEMAS}
+
+
 def _k_candidates(stations: DataFrame, minimum: int) -> int:
     return max(minimum, stations.count())
 
@@ -55,7 +60,7 @@ def build_mart(
     root = root or f"{work_root(spark)}/roadmart"
     store = StageStore(spark, root, refresh=refresh)
     raw = RawTables.load(spark, data_dir)
-    sig = {n: file_signature(spark, table_path(data_dir, n)) for n in RAW_SCHEMAS}
+    sig = input_signature(spark, data_dir)
     base = (code_version(), tuple(sorted(asdict(params).items())))
     fps: dict[str, str] = {}
 
@@ -111,7 +116,7 @@ def build_mart(
     fact_fp = fp("fact_all", "parsed", "located", "weather", "events") + f"-k{k}"
 
     s["fact_staged"] = store.stage(
-        "fact_staged", fact_fp, lambda: fact_with_reason(s["collisions"], s["locations"], s["weather"], s["events"], k))
+        "fact_staged", fact_fp, lambda: fact_with_reason(s["collisions"], s["weather"], s["events"], k))
     s["fact_all"] = s["fact_staged"].where(F.col("reason").isNull()).drop("reason")
     s["fact_rejects"] = s["fact_staged"].where(F.col("reason").isNotNull()).select("record", "reason")
 

@@ -28,12 +28,11 @@ def _fact_hour(t: Tables) -> DataFrame:
     return t["fact_table"].join(t["hour"].select("time_key", "year", "month", "day_of_week"), "time_key")
 
 
-def _with_total(groups: DataFrame, base: DataFrame, keys: list[str], total_gid: int) -> DataFrame:
-    """Replace the grouping-set total with a global count, which exists on empty input."""
-    total = base.agg(F.count(F.lit(1)).alias("n")).select(
-        *[F.lit(None).cast(base.schema[k].dataType).alias(k) for k in keys], F.lit(total_gid).alias("grouping_id"), "n"
-    )
-    return groups.where(F.col("grouping_id") != total_gid).unionByName(total)
+def _with_total(groups: DataFrame, keys: list[str], total_gid: int) -> DataFrame:
+    """Add 0 to the total of the grouping sets, so that it is there on empty input too."""
+    none = [F.lit(None).cast(groups.schema[k].dataType).alias(k) for k in keys]
+    zero = groups.sparkSession.range(1).select(*none, F.lit(total_gid).alias("grouping_id"), F.lit(0).cast("long").alias("n"))
+    return groups.unionByName(zero).groupBy(*keys, "grouping_id").agg(F.sum("n").alias("n"))
 
 
 def count_fatal(t: Tables) -> DataFrame:
@@ -84,7 +83,7 @@ def sets_month_flags(t: Tables, first_month: int = 7, second_month: int = 10) ->
     groups = base.groupingSets([["is_july"], ["is_october"], []], "is_july", "is_october").agg(
         F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("n")
     )
-    return _with_total(groups, base, ["is_july", "is_october"], 3)
+    return _with_total(groups, ["is_july", "is_october"], 3)
 
 
 def sets_road_surface(t: Tables) -> DataFrame:
@@ -92,7 +91,7 @@ def sets_road_surface(t: Tables) -> DataFrame:
     groups = base.groupingSets([["road_surface"], []], "road_surface").agg(
         F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("n")
     )
-    return _by_count(_with_total(groups, base, ["road_surface"], 1), "road_surface")
+    return _by_count(_with_total(groups, ["road_surface"], 1), "road_surface")
 
 
 def sets_environment_wind(t: Tables) -> DataFrame:
@@ -108,7 +107,7 @@ def sets_environment_wind(t: Tables) -> DataFrame:
 
 def _rollup(base: DataFrame, keys: list[str]) -> DataFrame:
     groups = base.rollup(*keys).agg(F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("n"))
-    return _by_count(_with_total(groups, base, keys, (1 << len(keys)) - 1), *keys)
+    return _by_count(_with_total(groups, keys, (1 << len(keys)) - 1), *keys)
 
 
 def rollup_area_environment(

@@ -72,7 +72,10 @@ def parse_collisions(raw: DataFrame) -> DataFrame:
         (F.col("latitude") == 0) & (F.col("longitude") == 0)
     )
     xy_ok = F.col("x").isNotNull() & F.col("y").isNotNull() & ~((F.col("x") == 0) & (F.col("y") == 0))
-    inv_lat, inv_lon = tm_inverse(F.col("x"), F.col("y"))
+    # Only one of the given and the projected pair is set, so ``greatest`` picks it. Unlike a branch it always
+    # evaluates both, which lets Spark compute the projection's shared terms once.
+    to_project = ~F.coalesce(lat_ok, F.lit(False)) & xy_ok
+    inv_lat, inv_lon = tm_inverse(F.when(to_project, F.col("x")), F.when(to_project, F.col("y")))
     minutes = minute_of_day(F.col("time"))
     day = normalize_date(F.col("date"))
     cols = {
@@ -80,8 +83,8 @@ def parse_collisions(raw: DataFrame) -> DataFrame:
         "minute_of_day": minutes,
         "collision_time": hhmm(minutes),
         "collision_ts": day_minute_timestamp(day, minutes),
-        "latitude": F.when(lat_ok, F.col("latitude")).when(xy_ok, inv_lat),
-        "longitude": F.when(lat_ok, F.col("longitude")).when(xy_ok, inv_lon),
+        "latitude": F.greatest(F.when(lat_ok, F.col("latitude")), inv_lat),
+        "longitude": F.greatest(F.when(lat_ok, F.col("longitude")), inv_lon),
         **parse_streets(F.col("location")),
         **{c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in FILLED_LABELS},
         "pedestrian": F.coalesce(F.col("pedestrian"), F.lit(PEDESTRIAN_UNKNOWN)),

@@ -25,18 +25,22 @@ _PACKAGE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 def work_root(spark: SparkSession) -> str:
     """The shared folder for staged results and lineage cuts.
 
-    Read from ``spark.checkpoint.dir``. In local mode, when it is unset, a fresh
-    scratch folder is created and used; on a cluster an unset value is an error.
+    Read from ``spark.checkpoint.dir``, or from the folder given to ``setCheckpointDir``,
+    so that a later session with the same setting finds the same stages. In local
+    mode, when neither is set, a fresh scratch folder is created and used; on a
+    cluster that is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rpartition("/")[0]  # Spark adds a folder for each session
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="roadmart-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return sc.getConf().get("spark.checkpoint.dir", None) or root
+    return root
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -60,3 +60,18 @@ def test_sets_and_slices(spark):
     assert area == {(True, "Centretown"): 1}
     top = reports.top_area_light(t).collect()
     assert all(r.visibility != "00 - Unknown" for r in top)
+
+
+def test_plain_counts_and_frequencies(spark):
+    t = _tables(spark, FACTS)
+    surface = [(r.road_surface, r.type, r.n) for r in reports.surface_by_weather(t).collect()]
+    assert surface == [("01 - Dry", "ice_storm", 2), ("01 - Dry", "Clear", 1), ("02 - Wet", "Clear", 1)]
+    assert [(r.day_of_week, r.n) for r in reports.count_by_weekday(t).collect()] == [(0, 2), (4, 1)]
+    assert reports.count_weather_month(t, month=7).first().n == 2 and reports.count_weather_month(t).first().n == 0
+    assert reports.count_weather_month_area(t, month=7, area="Centretown").first().n == 2
+    assert reports.count_weather_month_area(t, month=7, area="West Centretown").first().n == 0
+    assert [tuple(r) for r in reports.freq_road_surface(t).collect()] == [("01 - Dry", 2), ("02 - Wet", 1)]
+    assert [tuple(r) for r in reports.freq_light(t).collect()] == [
+        ("00 - Unknown", 1), ("01 - Daylight", 1), ("07 - Dark", 1)]
+    assert [tuple(r) for r in reports.freq_environment(t).collect()] == [
+        ("01 - Clear", 1), ("02 - Rain", 1), ("03 - Snow", 1)]

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from roadmart.plans import jobs
 from roadmart.streaming.ingest import weather_ingest
 
 
@@ -22,3 +23,16 @@ def test_file_and_folder_tables_give_the_same_rows(spark, small_dir, tmp_path):
     single = weather_ingest(spark, small_dir, f"{tmp_path}/single")
     whole = spark.read.parquet(os.path.join(small_dir, "weather_hourly.parquet"))
     assert single.agg(F.sum("deliveries")).first()[0] == whole.count()
+
+
+def test_added_deliveries_continue_the_stream(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "collision_reports.parquet"))
+    early = F.col("ingested_at") < raw.select(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    table = f"{tmp_path}/collision_reports.parquet"
+    raw.where(early).write.parquet(table)
+    first = jobs.stream_collision_ingest(spark, str(tmp_path)).count()
+    raw.where(~early).write.mode("append").parquet(table)
+    whole = jobs.stream_collision_ingest(spark, str(tmp_path))
+    want = jobs.stream_collision_ingest(spark, small_dir)
+    assert first < whole.count() == want.count()
+    assert whole.exceptAll(want).isEmpty()
