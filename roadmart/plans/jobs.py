@@ -480,9 +480,9 @@ def anomaly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for n, prof in enumerate(anomaly.PROFILES):
         feats = anomaly.features(star, prof)
-        cl = anomaly.profile_outliers(feats, prof, p, 1.0).withColumn("profile", F.lit(n))
-        folder = anomaly.export_clusters(spark, cl.drop("profile"), f"profile_{n}")
-        cl = spark.read.option("header", True).schema(cl.drop("profile").schema).csv(f"{folder}/profile_{n}.csv")
+        cl = anomaly.profile_outliers(feats, prof, p, 1.0)
+        folder = anomaly.export_clusters(spark, cl, f"profile_{n}")
+        cl = spark.read.option("header", True).schema(cl.schema).csv(f"{folder}/profile_{n}.csv")
         cl = cl.withColumn("profile", F.lit(n))
         out = cl if out is None else out.unionByName(cl)
     return out.select("profile", "cluster", "record", "latitude", "longitude", "distance")
