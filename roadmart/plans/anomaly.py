@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -126,12 +128,38 @@ def export_clusters(spark: SparkSession, clusters: DataFrame, name: str) -> str:
 
 def profile_outliers(feats: DataFrame, profile: FeatureProfile, p: som.SomParams, fraction: float) -> DataFrame:
     """Train one map on a profile's features and return its numbered outlier clusters."""
+    return cluster_rows(trained_outliers(feats, profile, p, fraction), feats)
+
+
+def trained_outliers(feats: DataFrame, profile: FeatureProfile, p: som.SomParams, fraction: float = 1.0) -> DataFrame:
+    """Rows whose node on a newly trained map scores above the profile's threshold."""
     _init, w0 = init_codebook(feats, p)
     w = som.train(feats, w0, p, fraction=fraction)
     cb = som.codebook_frame(feats.sparkSession, w)
-    win = som.winners(feats, w)
-    out = som.outliers(win, som.distance_map(cb), profile.threshold)
-    return cluster_rows(out, feats)
+    return som.outliers(som.winners(feats, w), som.distance_map(cb), profile.threshold)
+
+
+def outlier_agreement(star: DataFrame, profiles: Sequence[FeatureProfile], seeds: Sequence[int]) -> DataFrame:
+    """Per profile and pair of seeds: each map's outliers, those they share, and shared over either.
+
+    A record's seeds are gathered in one row of flags, so one aggregate compares all pairs.
+    """
+    found = None
+    for number, profile in enumerate(profiles):
+        feats = features(star, profile)
+        for seed in seeds:
+            out = trained_outliers(feats, profile, som.SomParams(seed=seed)).select(
+                F.lit(number).alias("profile"), "record", F.lit(seed).alias("seed"))
+            found = out if found is None else found.unionByName(out)
+    flags = found.groupBy("profile", "record").agg(*[F.bool_or(F.col("seed") == s).alias(f"s{s}") for s in seeds])
+    pairs = [
+        F.struct(F.lit(a).alias("seed_a"), F.lit(b).alias("seed_b"), F.count_if(f"s{a}").alias("outliers_a"),
+                 F.count_if(f"s{b}").alias("outliers_b"), F.count_if(F.col(f"s{a}") & F.col(f"s{b}")).alias("shared"))
+        for a, b in combinations(sorted(seeds), 2)]
+    every = star.sparkSession.range(len(profiles)).select(F.col("id").cast("int").alias("profile"))
+    counts = every.join(flags, "profile", "left").groupBy("profile").agg(F.array(*pairs).alias("pairs"))
+    either = F.col("outliers_a") + F.col("outliers_b") - F.col("shared")
+    return counts.select("profile", F.inline("pairs")).withColumn("jaccard", F.when(either > 0, F.col("shared") / either))
 
 
 def cluster_rows(out: DataFrame, feats: DataFrame) -> DataFrame:

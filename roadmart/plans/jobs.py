@@ -21,7 +21,7 @@ from roadmart.operators.spatial import grid_cell, in_box
 from roadmart.operators.temporal import interpolate_by_position
 from roadmart.plans import deliveries, quality, reports
 from roadmart.plans.fact import FACT_COLUMNS, events_by_day
-from roadmart.plans.mart import Mart, build_mart, input_signature, table_counts
+from roadmart.plans.mart import MART_TABLES, Mart, build_mart, input_signature, open_published, publish, table_counts
 from roadmart.plans.staging import LOCATION_COLUMNS, UNKNOWN, WEATHER_COLUMNS
 from roadmart.sources.stages import fingerprint, new_run_folder, work_root
 from roadmart.sources.tables import read_raw
@@ -41,14 +41,18 @@ def mart(spark: SparkSession, data_dir: str, refresh: bool = False) -> Mart:
     return m
 
 
+#: What a staged collision says, besides its record.
+CLEAN_COLUMNS = [
+    "collision_date", "collision_time", "latitude", "longitude", "road_name", "intersection1", "intersection2",
+    "environment", "road_surface", "traffic_control", "light", "impact_type", "pedestrian", "collision_location",
+    "collision_classification"]
+
+
 # ---- staging ---------------------------------------------------------------
 
 def clean_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged collisions: latest delivery per record, parsed and filled."""
-    cols = ["record", "collision_date", "collision_time", "latitude", "longitude", "road_name", "intersection1",
-            "intersection2", "environment", "road_surface", "traffic_control", "light", "impact_type", "pedestrian",
-            "collision_location", "collision_classification"]
-    return mart(spark, data_dir).stages["collisions"].select(*cols)
+    return mart(spark, data_dir).stages["collisions"].select("record", *CLEAN_COLUMNS)
 
 
 def select_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +95,27 @@ def resume_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(build_mart(spark, data_dir, refresh=False))
 
 
+def mart_incremental_refresh(spark: SparkSession, data_dir: str, delivery: str = "2017collisions.csv") -> DataFrame:
+    """Add one collision file to the mart of all others; rows per table before and after.
+
+    Both marts are stored, so adding the file again finds its result and changes nothing.
+    """
+    before = build_mart(spark, data_dir, register=False, delivery=delivery)
+    after = build_mart(spark, data_dir, delivery=delivery, onto=before)
+    counts = table_counts(before).withColumnRenamed("row_count", "rows_before")
+    return counts.join(table_counts(after), "table_name")
+
+
+def publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the mart's tables for later programs; columns and rows as a new session reads them."""
+    root = f"{work_root(spark)}/roadmart/{fingerprint([data_dir])}"
+    publish(mart(spark, data_dir), root)
+    reader = spark.newSession()
+    open_published(reader, root)
+    seen = [(name, reader.table(name).columns, reader.table(name).count()) for name in MART_TABLES]
+    return spark.createDataFrame(seen, "table_name string, column_names array<string>, row_count bigint")
+
+
 # ---- column transforms over distinct raw values ------------------------------
 
 def parse_streets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,6 +261,17 @@ def append_collision_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
     return cur.select("record", "ingested_at", "collision_date", "road_surface", "collision_classification")
 
 
+def collision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each staged collision with the time it was valid.
+
+    Parsed deliveries are written first; the rejected ones stay there with their reason.
+    """
+    out = new_run_folder(f"{work_root(spark)}/roadmart/history")
+    versions = deliveries.delivered_versions(read_raw(spark, data_dir, "collision_reports"))
+    versions.select("record", "ingested_at", *CLEAN_COLUMNS, "source_file", "date", "time", "reason").write.parquet(out)
+    return deliveries.version_history(spark.read.parquet(out), CLEAN_COLUMNS)
+
+
 # ---- match diagnostics -------------------------------------------------------
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,6 +344,15 @@ top_intersections = _report(reports.top_intersections)
 top_area_light = _report(reports.top_area_light)
 
 
+event_day_rates = _report(reports.event_day_rates)
+
+
+def weather_collision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collisions per 1,000 station-hours of each weather type."""
+    m = mart(spark, data_dir)
+    return reports.weather_collision_rates(m.tables, read_raw(spark, data_dir, "weather_hourly"), m.stages["stations"])
+
+
 def collision_star_2014(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
     """The wide fact-location-hour-accident table of one year for the anomaly study."""
     from roadmart.plans.anomaly import collision_star
@@ -488,6 +533,14 @@ def anomaly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("profile", "cluster", "record", "latitude", "longitude", "distance")
 
 
+def outlier_stability(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """How far the outliers of maps trained from different seeds agree, per feature profile."""
+    from roadmart.plans import anomaly
+
+    star = anomaly.checkpointed_star(mart(spark, data_dir).tables, 2014)
+    return anomaly.outlier_agreement(star, anomaly.PROFILES, seeds)
+
+
 # ---- streams -----------------------------------------------------------------
 
 #: Raise this when a stream's state or log changes its columns: it then starts anew.

@@ -5,25 +5,48 @@ build resumes from the stages that finished and a forced refresh rebuilds
 all. Mart tables are written to a folder of their own (fact last), checked
 for key problems, and only then registered as views named ``hour``,
 ``location``, ``accident``, ``weather``, ``event`` and ``fact_table``.
+``publish`` stores them for programs started later, and ``open_published``
+gives any session the tables published last.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.operators.keys import with_dense_keys
+from roadmart.operators.keys import latest_per_key, with_dense_keys
 from roadmart.operators.spatial import grid_cell
 from roadmart.operators.validate import split_valid
 from roadmart.plans import quality, staging
 from roadmart.plans.fact import fact_with_reason
-from roadmart.sources.stages import StageStore, code_version, file_signature, fingerprint, work_root
+from roadmart.sources.stages import (
+    StageStore,
+    code_version,
+    file_signature,
+    fingerprint,
+    last_committed,
+    new_run_folder,
+    work_root,
+)
 from roadmart.sources.tables import RAW_SCHEMAS, RawTables, table_path
 
 MART_TABLES = ["hour", "location", "accident", "weather", "event", "fact_table"]
 
+PUBLISHED_COLUMNS = {
+    "hour": ["time_key", "time", "date", "day_of_week", "month", "year", "weekend", "holiday", "holiday_name"],
+    "location": ["location_key", "latitude", "longitude", "road_name", "intersection1", "intersection2", "neighbourhood",
+                 "geom"],
+    "accident": ["accident_key", "accident_time", "environment", "road_surface", "traffic_control", "visibility",
+                 "impact_type"],
+    "weather": ["weather_key", "station_name", "latitude", "longitude", "temperature", "type", "visibility", "wind_speed",
+                "wind_direction", "pressure"],
+    "event": ["event_key", "name", "start_date", "end_date"],
+    "fact_table": ["time_key", "location_key", "accident_key", "weather_key", "event_key", "fatal", "intersection",
+                   "num_pedestrians"],
+}
+
 
 @dataclass
 class Mart:
@@ -55,13 +78,26 @@ def build_mart(
     refresh: bool = False,
     root: str | None = None,
     register: bool = True,
+    delivery: str | None = None,
+    onto: Mart | None = None,
 ) -> Mart:
-    """Build (or resume) the whole mart from the raw tables in ``data_dir``."""
+    """Build (or resume) the whole mart from the raw tables in ``data_dir``.
+
+    With ``delivery``, the name of a collision file, the mart is built without that file's
+    rows. With ``onto``, such a mart, the file's rows are added to it: only they are parsed,
+    and only new or corrected collisions are located again. Stations and events are reused;
+    weather and facts follow from the merged collisions.
+    """
     root = root or f"{work_root(spark)}/roadmart"
     store = StageStore(spark, root, refresh=refresh)
     raw = RawTables.load(spark, data_dir)
     sig = input_signature(spark, data_dir)
     base = (code_version(), tuple(sorted(asdict(params).items())))
+    if delivery:
+        sig["collision_reports"] += f"|{'with' if onto else 'without'} {delivery}"
+        collisions = raw.collisions.where(
+            F.col("source_file") == delivery if onto else ~F.col("source_file").eqNullSafe(F.lit(delivery)))
+        raw = replace(raw, collisions=collisions)
     fps: dict[str, str] = {}
 
     def fp(name: str, *deps: str, raw_inputs: tuple[str, ...] = ()) -> str:
@@ -73,11 +109,13 @@ def build_mart(
 
     # Rows are ordered by grid cell within each partition (a local sort, no shuffle), so Parquet row-group
     # statistics let area lookups such as in_box skip most of the staged table.
-    s["parsed"] = store.stage(
-        "parsed", fp("parsed", raw_inputs=("collision_reports",)),
-        lambda: staging.latest_parsed_collisions(raw.collisions).sortWithinPartitions(
-            grid_cell(F.col("latitude"), F.col("longitude"), params.lookup_cell_deg)),
-    )
+    def parsed() -> DataFrame:
+        rows = staging.latest_parsed_collisions(raw.collisions)
+        if onto:
+            rows = latest_per_key(onto["parsed"].unionByName(rows), ["record"], "ingested_at")
+        return rows.sortWithinPartitions(grid_cell(F.col("latitude"), F.col("longitude"), params.lookup_cell_deg))
+
+    s["parsed"] = store.stage("parsed", fp("parsed", raw_inputs=("collision_reports",)), parsed)
     s["collisions"], s["collision_rejects"] = staging.split_collisions(s["parsed"])
     s["stations"] = store.stage("stations", fp("stations", raw_inputs=("weather_stations",)),
                                 lambda: staging.select_stations(raw.stations, params))
@@ -105,10 +143,16 @@ def build_mart(
     s["events"] = store.stage("events", ev_fp, lambda: staging.load_event_dimension(raw.events)[0])
     s["event_rejects"] = store.stage("event_rejects", fp("event_rejects", raw_inputs=("city_events",)),
                                      lambda: staging.load_event_dimension(raw.events)[1])
+    def located() -> DataFrame:
+        places = s["parsed"]
+        if onto:  # what locating reads of a collision tells whether it has to be done again
+            read = ["record", "reason", "latitude", "longitude", "road_name", "intersection1", "intersection2"]
+            places = s["parsed"].select(*read).subtract(onto["parsed"].select(*read))
+        rows = staging.enrich_locations(places, raw.roads, raw.neighbourhoods, params, keep=("reason",))[0]
+        return rows.unionByName(onto["located"].join(places.select("record"), "record", "left_anti")) if onto else rows
+
     s["located"] = store.stage(
-        "located", fp("located", "parsed", raw_inputs=("road_segments", "neighbourhoods")),
-        lambda: staging.enrich_locations(s["parsed"], raw.roads, raw.neighbourhoods, params, keep=("reason",))[0],
-    )
+        "located", fp("located", "parsed", raw_inputs=("road_segments", "neighbourhoods")), located)
     s["locations"] = s["located"].where(F.col("reason").isNull()).drop("reason")
     s["location_rejects"] = s["collisions"].where(F.col("latitude").isNull() | F.col("longitude").isNull()).select(
         "record", F.lit("no coordinates").alias("reason"))
@@ -190,3 +234,28 @@ def table_counts(m: Mart) -> DataFrame:
         c = m.tables[name].groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
         out = c if out is None else out.unionByName(c)
     return out
+
+
+def publish(m: Mart, root: str) -> str:
+    """Store the mart's tables for later programs; returns the folder of this version.
+
+    Readers take the newest complete version, so they never see tables of two builds, and an
+    interrupted publication changes nothing for them. Older versions stay.
+    """
+    folder = new_run_folder(f"{root.rstrip('/')}/published", "version")
+    for name, columns in PUBLISHED_COLUMNS.items():
+        m.tables[name].select(*columns).write.parquet(f"{folder}/{name}")
+    names = m.tables["hour"].sparkSession.createDataFrame([(n,) for n in PUBLISHED_COLUMNS], "table_name string")
+    names.coalesce(1).write.parquet(f"{folder}/complete")
+    return folder
+
+
+def open_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The mart tables published last under ``root``, also registered as views of the session."""
+    folder = last_committed(spark, f"{root.rstrip('/')}/published", "complete/_SUCCESS")
+    if folder is None:
+        raise FileNotFoundError(f"no mart has been published under {root}")
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in PUBLISHED_COLUMNS}
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return tables

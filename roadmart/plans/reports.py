@@ -197,3 +197,46 @@ def top_area_light(t: Tables, k: int = 10, unknown: str = "00 - Unknown") -> Dat
     )
     return _by_count(base.groupBy("neighbourhood", "visibility").agg(F.count(F.lit(1)).alias("n")),
                      "neighbourhood", "visibility").limit(k)
+
+
+def event_day_rates(t: Tables, first_day: str = "2013-01-01", last_day: str = "2017-12-31") -> DataFrame:
+    """Per neighbourhood, collisions a day on days with and without a running city event."""
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    start, end = F.greatest("start_date", lo), F.least("end_date", hi)
+    running = t["event"].where((F.col("start_date") <= F.col("end_date")) & (start <= end))
+    event_days = running.select(F.explode(F.sequence(start, end)).alias("day")).agg(F.count_distinct("day")).scalar()
+    counts = (
+        t["fact_table"].select("time_key", "location_key", (F.size("event_key") > 0).alias("during"))
+        .join(t["hour"].where(F.col("date").between(lo, hi)).select("time_key"), "time_key")
+        .join(t["location"].select("location_key", "neighbourhood"), "location_key")
+        .groupBy("neighbourhood").agg(F.count_if("during").alias("on"), F.count_if(~F.col("during")).alias("off"))
+        .withColumn("event_days", event_days)
+    )
+    kinds = F.inline(F.array(
+        F.struct(F.lit(True).alias("event_day"), F.col("event_days").alias("days"), F.col("on").alias("collisions")),
+        F.struct(F.lit(False).alias("event_day"), (F.datediff(hi, lo) + 1 - F.col("event_days")).alias("days"),
+                 F.col("off").alias("collisions"))))
+    return counts.select("neighbourhood", kinds).withColumn(
+        "per_day", F.when(F.col("days") > 0, F.col("collisions") / F.col("days")))
+
+
+def weather_collision_rates(t: Tables, weather: DataFrame, stations: DataFrame,
+                            start: str = "2013-01-01 00:00:00") -> DataFrame:
+    """Collisions per 1,000 station-hours of each weather type, over all delivered hours.
+
+    An hour whose deliveries differ in type counts once under each. Collisions are counted
+    per station and hour before the join, so an hour with many of them is one row there.
+    """
+    kind = F.when(F.col("weather") == "NA", "Unknown").otherwise(F.coalesce("weather", F.lit("Unknown")))
+    hours = (
+        weather.where(F.col("date_time") >= F.lit(start).cast("timestamp_ntz"))
+        .join(stations.select("station_id", F.col("name").alias("station_name")), "station_name")
+        .select("station_id", "date_time", kind.alias("type")).distinct()
+    )
+    matched = t["fact_table"].groupBy("station_id", F.col("weather_time").alias("date_time")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return (
+        hours.join(matched, ["station_id", "date_time"], "left").groupBy("type")
+        .agg(F.count(F.lit(1)).alias("station_hours"), F.coalesce(F.sum("n"), F.lit(0)).alias("collisions"))
+        .withColumn("per_1000_hours", 1000 * F.col("collisions") / F.col("station_hours"))
+    )

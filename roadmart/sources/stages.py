@@ -92,6 +92,20 @@ def new_run_folder(root: str, prefix: str = "run") -> str:
     return f"{root.rstrip('/')}/{prefix}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
+def last_committed(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The subfolder whose ``marker`` file is the newest, if any has one."""
+    fs, jpath = _hadoop_fs(spark, folder)
+    if not fs.exists(jpath):
+        return None
+    done = []
+    for st in fs.listStatus(jpath):
+        p = st.getPath()
+        mark = spark._jvm.org.apache.hadoop.fs.Path(p, marker)
+        if st.isDirectory() and fs.exists(mark):
+            done.append((fs.getFileStatus(mark).getModificationTime(), p.toString()))
+    return max(done)[1] if done else None
+
+
 class StageStore:
     """Fingerprinted, commit-guarded Parquet stages under one root folder.
 
@@ -109,16 +123,7 @@ class StageStore:
 
     def complete_attempt(self, name: str, fp: str) -> str | None:
         """The newest attempt of a stage whose write committed, if any."""
-        fs, jpath = _hadoop_fs(self.spark, f"{self.root}/{name}/{fp}")
-        if not fs.exists(jpath):
-            return None
-        done = []
-        for st in fs.listStatus(jpath):
-            p = st.getPath()
-            marker = self.spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
-            if st.isDirectory() and fs.exists(marker):
-                done.append((fs.getFileStatus(marker).getModificationTime(), p.toString()))
-        return max(done)[1] if done else None
+        return last_committed(self.spark, f"{self.root}/{name}/{fp}")
 
     def stage(self, name: str, fp: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Reuse a completely written stage, or build, write and read it back."""

@@ -1,5 +1,7 @@
 """Grouping-set and rollup reports on small made-up mart tables, including empty input."""
 
+from pyspark.sql import functions as F
+
 from roadmart.plans import reports
 
 
@@ -75,3 +77,28 @@ def test_plain_counts_and_frequencies(spark):
         ("00 - Unknown", 1), ("01 - Daylight", 1), ("07 - Dark", 1)]
     assert [tuple(r) for r in reports.freq_environment(t).collect()] == [
         ("01 - Clear", 1), ("02 - Rain", 1), ("03 - Snow", 1)]
+
+
+def test_event_days_and_weather_types(spark):
+    fact = spark.createDataFrame(
+        [(1, 1, [5], 7, "2014-01-02 10:00:00"), (1, 2, [5, 6], 7, "2014-01-02 10:00:00"), (2, 1, [], 7, "2014-01-05 11:00:00")],
+        "time_key long, location_key long, event_key array<long>, station_id long, at string")
+    tables = {
+        "fact_table": fact.withColumn("weather_time", F.col("at").cast("timestamp_ntz")),
+        "hour": spark.sql("SELECT 1L time_key, DATE'2014-01-02' date UNION ALL SELECT 2L, DATE'2014-01-05'"),
+        "location": spark.createDataFrame([(1, "A"), (2, "B")], "location_key long, neighbourhood string"),
+        "event": spark.sql(
+            "SELECT DATE'2012-05-01' start_date, DATE'2014-01-02' end_date UNION ALL "
+            "SELECT DATE'2014-01-01', DATE'2014-01-03' UNION ALL SELECT DATE'2014-01-09', DATE'2014-01-04'")}
+    got = {(r.neighbourhood, r.event_day): (r.days, r.collisions, r.per_day)
+           for r in reports.event_day_rates(tables, "2014-01-01", "2014-01-10").collect()}
+    assert got == {("A", True): (3, 1, 1 / 3), ("A", False): (7, 1, 1 / 7), ("B", True): (3, 1, 1 / 3), ("B", False): (7, 0, 0.0)}
+
+    weather = spark.createDataFrame(
+        [("S", "2014-01-02 10:00:00", "Rain"), ("S", "2014-01-02 10:00:00", "Rain"), ("S", "2014-01-02 10:00:00", "NA"),
+         ("S", "2014-01-05 11:00:00", None), ("S", "2014-01-06 11:00:00", "Rain"), ("S", "2012-01-06 11:00:00", "Rain"),
+         ("T", "2014-01-06 11:00:00", "Fog")], "station_name string, at string, weather string")
+    weather = weather.withColumn("date_time", F.col("at").cast("timestamp_ntz"))
+    stations = spark.createDataFrame([(7, "S"), (8, "S")], "station_id long, name string")
+    rates = {tuple(r) for r in reports.weather_collision_rates(tables, weather, stations).collect()}
+    assert rates == {("Rain", 4, 2, 500.0), ("Unknown", 4, 3, 750.0)}

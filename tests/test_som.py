@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from roadmart.operators import som
 
 
@@ -151,3 +153,23 @@ def test_winners_equal_direct_comparison_on_wide_rows_with_ties(spark):
         k, dist = got[f"r{n}"]
         assert k == int(np.argmin(d))
         assert dist == pytest.approx(d.min(), rel=1e-12, abs=1e-12)
+
+
+def test_map_does_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(4)
+    df = _rows(spark, rng.uniform(0.0, 1.0, size=(500, 6)))
+    w0 = rng.uniform(0.1, 1.0, size=(10, 10, 6))
+    p = som.SomParams(epochs=4)
+    one = som.train(df.coalesce(1), w0, p)
+    assert np.array_equal(one, som.train(df.repartition(7, "record"), w0, p))
+
+
+def test_seeds_are_compared_pair_by_pair(spark, monkeypatch):
+    from roadmart.plans import anomaly
+
+    found = {1: ["a", "b"], 2: ["b", "c", "d"], 3: []}
+    monkeypatch.setattr(anomaly, "features", lambda star, profile: star)
+    monkeypatch.setattr(anomaly, "trained_outliers", lambda feats, profile, p: feats.where(F.col("record").isin(found[p.seed])))
+    star = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("e",)], "record string")
+    got = [tuple(r) for r in anomaly.outlier_agreement(star, [None, None], (1, 2, 3)).orderBy("profile", "seed_a", "seed_b").collect()]
+    assert got == [(n, *r) for n in (0, 1) for r in [(1, 2, 2, 3, 1, 0.25), (1, 3, 2, 0, 0, 0.0), (2, 3, 3, 0, 0, 0.0)]]
