@@ -1,11 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of words weighted by how often they occur. In each round every word draws
-gamma and uniform variates from its hash, and falls into one of the round's bins; a bin's
-sample is the word with the smallest value in it, with its quantised weight. Two texts agree
-in a sample with a probability equal to the generalised Jaccard similarity of what falls
-there: the sum of the smaller weights over the sum of the larger ones. Bins make each word
-count once a round instead of once a sample.
+A text is a bag of words weighted by how often they occur. For each sample, every occurrence
+of a word (its first, its second, and so on) draws a hash, and the smallest one is the sample.
+Two texts agree in a sample with a probability equal to their generalised Jaccard similarity:
+the sum of the smaller counts over the sum of the larger ones. Every sample is drawn over all
+words, so a heavy word decides as many of them as its weight is worth.
 """
 
 from __future__ import annotations
@@ -15,38 +14,11 @@ from pyspark.sql import functions as F
 
 from roadmart.llm.common import staged
 
-ROUNDS, BINS = 2, 32
+SAMPLES = 64
 _HEX = 4  # hexadecimal digits of each sample
 
 
-def _draw(k: int) -> Column:
-    """A word's draw in round k as one number: its rank in the upper bits, its identity below.
-
-    With r and c from Gamma(2, 1) and b uniform, t = floor(ln(w) / r + b) is the quantised
-    weight, and ln(c) - r (t - b + 1) the value that the smallest word wins by.
-    """
-    h = F.xxhash64("_word", F.lit(k))
-    unit = [
-        (F.shiftrightunsigned(h, 43) + F.lit(0.5)) * F.lit(2.0**-21),
-        (F.shiftrightunsigned(h, 22).bitwiseAND(F.lit(2**21 - 1)) + F.lit(0.5)) * F.lit(2.0**-21),
-    ]
-    g = F.xxhash64(h)
-    more = [
-        (F.shiftrightunsigned(g, 43) + F.lit(0.5)) * F.lit(2.0**-21),
-        (F.shiftrightunsigned(g, 22).bitwiseAND(F.lit(2**21 - 1)) + F.lit(0.5)) * F.lit(2.0**-21),
-        (g.bitwiseAND(F.lit(2**22 - 1)) + F.lit(0.5)) * F.lit(2.0**-22),
-    ]
-    r, c, b = -F.ln(unit[0] * unit[1]), -F.ln(more[0] * more[1]), more[2]
-    t = F.floor(F.col("_log") / r + b)
-    value = F.ln(c) - r * (t - b + F.lit(1.0))
-    # values lie within +-256; 46 bits keep their order
-    rank = F.floor((value + F.lit(256.0)) * F.lit(2.0**37)).cast("long")
-    identity = F.pmod(F.xxhash64(h, t), F.lit(2**16 - 1)) + 1  # 0 is for empty bins
-    return F.shiftleft(rank, 16).bitwiseOR(identity)
-
-
-def signatures(texts: DataFrame, keys: list[str], text_col: str = "text", rounds: int = ROUNDS,
-               bins: int = BINS) -> DataFrame:
+def signatures(texts: DataFrame, keys: list[str], text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
     """``keys`` and ``signature``, the samples of each text, one row per key.
 
     Keys must tell the texts apart. Words are parted by white space. A text without words,
@@ -55,14 +27,11 @@ def signatures(texts: DataFrame, keys: list[str], text_col: str = "text", rounds
     """
     words = F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+"), "")
     bag = texts.select(*keys, F.explode_outer(words).alias("_w")).select(*keys, F.xxhash64("_w").alias("_word"))
-    bag = bag.groupBy(*keys, "_word").agg(F.ln(F.count(F.lit(1)).cast("double")).alias("_log"))
-    draws = {f"_draw{k}": _draw(k) for k in range(rounds)}
-    falls = {f"_bin{k}": F.pmod(F.xxhash64("_word", F.lit(-1 - k)), F.lit(bins)) for k in range(rounds)}
-    least = bag.withColumns(draws | falls).groupBy(*keys).agg(*[
-        F.min(F.when(F.col(f"_bin{k}") == b, F.col(f"_draw{k}"))).alias(f"_s{k}_{b}")
-        for k in range(rounds) for b in range(bins)])
-    low = [F.coalesce(F.col(f"_s{k}_{b}").bitwiseAND(F.lit(2**16 - 1)), F.lit(0)).cast("int")
-           for k in range(rounds) for b in range(bins)]
+    bag = bag.groupBy(*keys, "_word").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    each = bag.select(*keys, "_word", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_nth"))
+    each = each.select(*keys, F.xxhash64("_word", "_nth").alias("_item"))
+    least = each.groupBy(*keys).agg(*[F.min(F.xxhash64("_item", F.lit(k))).alias(f"_s{k}") for k in range(samples)])
+    low = [F.col(f"_s{k}").bitwiseAND(F.lit(2**16 - 1)).cast("int") for k in range(samples)]
     return least.select(*keys, F.array(*low).alias("signature"))
 
 
@@ -72,13 +41,11 @@ def as_text(signature: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of samples in which two signatures agree, leaving out bins that both have empty.
+    """Share of samples in which two signatures agree.
 
     It estimates the generalised Jaccard similarity, and is 1 for equal texts.
     """
-    pairs = F.zip_with(one, other, lambda a, b: F.when(a == b, F.when(a != 0, 2)).otherwise(1))
-    used = F.filter(pairs, lambda p: p.isNotNull())
-    return F.size(F.filter(used, lambda p: p == 2)) / F.size(used)
+    return F.size(F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda same: same)) / F.size(one)
 
 
 def with_neighbour(docs: DataFrame, id_col: str, text_col: str, rows_per_range: int = 2000) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from roadmart.llm.fingerprints import fingerprint_with_edits
+from roadmart.llm.fingerprints import fingerprint_with_edits, likeness, signatures
 from roadmart.llm.language import identify_languages, train_language_model
 from roadmart.llm.licenses import scan_licenses
 from roadmart.llm.lines import drop_recurring_lines
@@ -157,3 +157,12 @@ def test_fingerprints_follow_similarity(docs, prose):
     assert abs(np.mean(off)) < .05 and np.std(off) < .15
     assert rows[42].fingerprint == rows[43].fingerprint and rows[43].near_next == 1
     assert rows[40].fingerprint == rows[41].fingerprint != rows[42].fingerprint
+
+
+def test_a_heavy_shared_word_decides_most_samples(docs):
+    texts = [" ".join(["the"] * 1000 + [f"{own}{i}" for i in range(200)]) for own in "abcdefgh"]
+    signed = signatures(docs(texts), ["doc_id"])
+    other = signed.select(F.col("doc_id").alias("other"), F.col("signature").alias("_s"))
+    pairs = signed.join(other, F.col("other") == F.col("doc_id") + 1)
+    near = [r[0] for r in pairs.select(likeness(F.col("signature"), F.col("_s"))).collect()]
+    assert len(near) == 7 and abs(np.mean(near) - 1000 / 1400) < .1
