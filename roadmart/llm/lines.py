@@ -4,6 +4,11 @@ A line's leaf in the tree is its number of words and its first words, any word w
 digit counting as a variable field. Within a leaf, a word stays constant where enough
 lines have it at that position, and becomes a variable field elsewhere. Lines with the
 same constants form a template; templates that recur across documents are boilerplate.
+
+In a large leaf, the values of a field recur as well. So a word is first held constant only
+if a good share of the leaf's lines have it; where that leaves too few constants, a few
+lines are enough. The second kind of template only splits up the first, so each line needs
+just the widest one that has enough constants.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ def _words(line: Column) -> Column:
 
 
 def recurring_lines(docs: DataFrame, text_col: str, min_docs: int, depth: int, min_words: int,
-                    least_constant: float) -> DataFrame:
+                    least_constant: float, common_share: float) -> DataFrame:
     """``_row`` and ``line`` of each line whose template recurs, with ``template`` and ``first``.
 
     ``docs`` needs a unique ``_row``. ``first`` marks the template's first line, by
@@ -42,25 +47,31 @@ def recurring_lines(docs: DataFrame, text_col: str, min_docs: int, depth: int, m
         "leaf", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _masked)))
     # Most leaves hold lines of one document; only the others go on, a small part of all text.
     leaves = (
-        lines.select("leaf", "_row").distinct().groupBy("leaf").count()
-        .where(F.col("count") >= min_docs).select("leaf")
+        lines.groupBy("leaf", "_row").count()
+        .groupBy("leaf").agg(F.count("*").alias("docs"), F.sum("count").alias("leaf_lines"))
+        .where(F.col("docs") >= min_docs).select("leaf", "leaf_lines")
     )
     # plain lines are shuffled to their leaf; their words, which take more room, are cut again afterwards
     shared = lines.select("_row", "line", "leaf", "text").join(leaves, "leaf")
-    shared = staged(shared.select("_row", "line", "leaf", _words(F.col("text")).alias("words")), "shared-lines")
-    words = shared.select("_row", "line", "leaf", F.size("words").alias("size"), F.posexplode("words").alias("at", "raw"))
-    words = words.select("_row", "line", "leaf", "size", "at", _masked(F.col("raw")).alias("word"))
+    shared = staged(shared.select("_row", "line", "leaf", "leaf_lines", _words(F.col("text")).alias("words")), "shared-lines")
+    line = ["_row", "line", "leaf", "leaf_lines", "size"]
+    words = shared.withColumn("size", F.size("words")).select(*line, F.posexplode("words").alias("at", "raw"))
+    words = words.select(*line, "at", _masked(F.col("raw")).alias("word"))
     constant = (
-        words.where(F.col("word") != FIELD).groupBy("leaf", "at", "word").count()
-        .where(F.col("count") >= min_docs).select("leaf", "at", "word", F.lit(1).alias("held"))
+        words.where(F.col("word") != FIELD).groupBy("leaf", "at", "word").agg(F.count("*").alias("held"))
+        .where(F.col("held") >= min_docs)
     )
-    marked = words.join(constant, ["leaf", "at", "word"], "left")
-    part = F.xxhash64("at", F.when(F.col("held").isNotNull(), F.col("word")).otherwise(F.lit(FIELD)))
-    templates = marked.groupBy("_row", "line", "leaf", "size").agg(
-        F.bit_xor(part).alias("_parts"), F.count("held").alias("held"))
+    marked = words.join(constant, ["leaf", "at", "word"], "left").withColumn("part", F.xxhash64("at", "word"))
+    # from wide to narrow: each kind of constant includes the one before
+    kinds = [F.col("held") >= common_share * F.col("leaf_lines"), F.col("held").isNotNull()]
+    templates = marked.groupBy(*line).agg(*[
+        f(F.when(kind, F.col("part"))).alias(f"{name}{i}")
+        for i, kind in enumerate(kinds) for name, f in (("_parts", F.bit_xor), ("_held", F.count))])
+    template = F.coalesce(*[
+        F.when(F.col(f"_held{i}") >= least_constant * F.col("size"), F.xxhash64("leaf", F.lit(i), f"_parts{i}"))
+        for i in range(len(kinds))])
     templates = staged(
-        templates.where(F.col("held") >= least_constant * F.col("size"))
-        .select("_row", "line", F.xxhash64("leaf", "_parts").alias("template")), "line-templates")
+        templates.select("_row", "line", template.alias("template")).where("template IS NOT NULL"), "line-templates")
     recurring = (
         templates.groupBy("template", "_row").agg(F.min("line").alias("line"))
         .groupBy("template").agg(F.count("*").alias("docs"), F.min(F.struct("_row", "line")).alias("lead"))
@@ -72,7 +83,7 @@ def recurring_lines(docs: DataFrame, text_col: str, min_docs: int, depth: int, m
 
 def drop_recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 3, depth: int = 3,
-    min_words: int = 3, least_constant: float = 0.7,
+    min_words: int = 3, least_constant: float = 0.7, common_share: float = 0.1,
 ) -> DataFrame:
     """Drop lines whose template recurs in ``min_docs`` documents or more.
 
@@ -84,10 +95,11 @@ def drop_recurring_lines(
 
     ``depth`` is the number of leading words that the tree branches on, ``min_words`` the
     shortest line it looks at, and ``least_constant`` the share of constant words from
-    which a template means more than a common sentence pattern.
+    which a template means more than a common sentence pattern. ``common_share`` is the share
+    of a leaf's lines that makes a word constant however large the leaf is.
     """
     rows = docs.withColumn("_row", F.struct(F.col(id_col), F.xxhash64(F.col(text_col))))
-    dropped = recurring_lines(rows, text_col, min_docs, depth, min_words, least_constant).where(~F.col("first"))
+    dropped = recurring_lines(rows, text_col, min_docs, depth, min_words, least_constant, common_share).where(~F.col("first"))
     gone = dropped.groupBy("_row").agg(F.collect_set("line").alias("_gone"))
     same = rows["_row"].eqNullSafe(gone["_row"])
     out = rows.join(gone, same, "left").drop(gone["_row"])

@@ -96,6 +96,13 @@ def test_recurring_lines_stay_once(docs, prose):
     assert [r.text for r in rows[6:]] == [None, "", "a b c\n\na b c"]
 
 
+def test_fields_whose_values_recur_stay_fields(docs):
+    # made-up names: each in 12 lines, each pair of names in one
+    texts = [f"Written by staff writer First{chr(97 + i % 20)} Last{chr(97 + i // 20)} for the daily news" for i in range(240)]
+    rows = drop_recurring_lines(docs(texts)).orderBy("doc_id").collect()
+    assert [r.n_dropped for r in rows] == [0] + [1] * 239
+
+
 def test_mixture_meets_all_targets(spark):
     rng = np.random.default_rng(3)
     rows = [(i, f"s{rng.choice(3, p=[.6, .3, .1])}", ["en", "fr", None][rng.integers(3)], "t", 10 + int(rng.integers(20)))
