@@ -7,8 +7,9 @@ same constants form a template; templates that recur across documents are boiler
 
 In a large leaf, the values of a field recur as well. So a word is first held constant only
 if a good share of the leaf's lines have it; where that leaves too few constants, a few
-lines are enough. The second kind of template only splits up the first, so each line needs
-just the widest one that has enough constants.
+lines are enough; and where that does too, words with digits count as well. Each kind of
+template only splits up the one before, so each line needs just the widest one that has
+enough constants. A line that recurs word for word always has one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from roadmart.llm.common import staged
 
 FIELD = "<*>"
+#: Words from which a line is a passage that two documents hardly share by chance.
+LONG_LINE = 50
 
 
 def _masked(word: Column) -> Column:
@@ -31,6 +34,11 @@ def _lines(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.where(F.col(text_col).isNotNull()).select("_row", at)
 
 
+def _least_docs(size: Column, min_docs: int) -> Column:
+    """Documents that make a line of so many words recur: two for a long passage."""
+    return F.when(size >= LONG_LINE, F.lit(min(2, min_docs))).otherwise(F.lit(min_docs))
+
+
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, r"[ \t\r\f\x0B]+"), "")
 
@@ -47,23 +55,21 @@ def recurring_lines(docs: DataFrame, text_col: str, min_docs: int, depth: int, m
         "leaf", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, depth), _masked)))
     # Most leaves hold lines of one document; only the others go on, a small part of all text.
     leaves = (
-        lines.groupBy("leaf", "_row").count()
-        .groupBy("leaf").agg(F.count("*").alias("docs"), F.sum("count").alias("leaf_lines"))
-        .where(F.col("docs") >= min_docs).select("leaf", "leaf_lines")
+        lines.groupBy("leaf", F.size("words").alias("size"), "_row").count()
+        .groupBy("leaf", "size").agg(F.count("*").alias("docs"), F.sum("count").alias("leaf_lines"))
+        .where(F.col("docs") >= _least_docs(F.col("size"), min_docs)).select("leaf", "leaf_lines")
     )
     # plain lines are shuffled to their leaf; their words, which take more room, are cut again afterwards
     shared = lines.select("_row", "line", "leaf", "text").join(leaves, "leaf")
     shared = staged(shared.select("_row", "line", "leaf", "leaf_lines", _words(F.col("text")).alias("words")), "shared-lines")
     line = ["_row", "line", "leaf", "leaf_lines", "size"]
-    words = shared.withColumn("size", F.size("words")).select(*line, F.posexplode("words").alias("at", "raw"))
-    words = words.select(*line, "at", _masked(F.col("raw")).alias("word"))
-    constant = (
-        words.where(F.col("word") != FIELD).groupBy("leaf", "at", "word").agg(F.count("*").alias("held"))
-        .where(F.col("held") >= min_docs)
-    )
+    words = shared.withColumn("size", F.size("words")).select(*line, F.posexplode("words").alias("at", "word"))
+    constant = words.groupBy("leaf", "at", "word").agg(F.count("*").alias("held")).where(F.col("held") >= min(2, min_docs))
     marked = words.join(constant, ["leaf", "at", "word"], "left").withColumn("part", F.xxhash64("at", "word"))
     # from wide to narrow: each kind of constant includes the one before
-    kinds = [F.col("held") >= common_share * F.col("leaf_lines"), F.col("held").isNotNull()]
+    enough = F.col("held") >= _least_docs(F.col("size"), min_docs)
+    plain = enough & (_masked(F.col("word")) != FIELD)
+    kinds = [plain & (F.col("held") >= common_share * F.col("leaf_lines")), plain, enough]
     templates = marked.groupBy(*line).agg(*[
         f(F.when(kind, F.col("part"))).alias(f"{name}{i}")
         for i, kind in enumerate(kinds) for name, f in (("_parts", F.bit_xor), ("_held", F.count))])
@@ -71,11 +77,11 @@ def recurring_lines(docs: DataFrame, text_col: str, min_docs: int, depth: int, m
         F.when(F.col(f"_held{i}") >= least_constant * F.col("size"), F.xxhash64("leaf", F.lit(i), f"_parts{i}"))
         for i in range(len(kinds))])
     templates = staged(
-        templates.select("_row", "line", template.alias("template")).where("template IS NOT NULL"), "line-templates")
+        templates.select("_row", "line", "size", template.alias("template")).where("template IS NOT NULL"), "line-templates")
     recurring = (
-        templates.groupBy("template", "_row").agg(F.min("line").alias("line"))
-        .groupBy("template").agg(F.count("*").alias("docs"), F.min(F.struct("_row", "line")).alias("lead"))
-        .where(F.col("docs") >= min_docs)
+        templates.groupBy("template", "size", "_row").agg(F.min("line").alias("line"))
+        .groupBy("template", "size").agg(F.count("*").alias("docs"), F.min(F.struct("_row", "line")).alias("lead"))
+        .where(F.col("docs") >= _least_docs(F.col("size"), min_docs)).drop("size")
     )
     first = (F.col("_row") == F.col("lead._row")) & (F.col("line") == F.col("lead.line"))
     return templates.join(recurring, "template").select("_row", "line", "template", first.alias("first"))
@@ -85,7 +91,7 @@ def drop_recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 3, depth: int = 3,
     min_words: int = 3, least_constant: float = 0.7, common_share: float = 0.1,
 ) -> DataFrame:
-    """Drop lines whose template recurs in ``min_docs`` documents or more.
+    """Drop lines whose template recurs in ``min_docs`` documents or more, or in two if it has 50 words or more.
 
     A template's first line, by document id and line number, stays, so a passage that many
     documents share survives once. Adds (or replaces) ``n_lines`` and

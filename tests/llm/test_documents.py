@@ -103,6 +103,13 @@ def test_fields_whose_values_recur_stay_fields(docs):
     assert [r.n_dropped for r in rows] == [0] + [1] * 239
 
 
+def test_exactly_repeated_lines_are_dropped(docs, prose):
+    passage, line = prose(60), "Tel 555-0100 Fax 555-0101 ZIP 90210"  # a made-up address
+    texts = [passage, f"own words\n{passage}", *[f"{line}\nx{i}" for i in range(4)], "one two three", "one two three"]
+    rows = drop_recurring_lines(docs(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [passage, "own words", texts[2], "x1", "x2", "x3", *texts[6:]]
+
+
 def test_mixture_meets_all_targets(spark):
     rng = np.random.default_rng(3)
     rows = [(i, f"s{rng.choice(3, p=[.6, .3, .1])}", ["en", "fr", None][rng.integers(3)], "t", 10 + int(rng.integers(20)))
