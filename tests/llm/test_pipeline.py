@@ -18,3 +18,11 @@ def test_stages_keep_columns_and_take_effect(docs, prose, spark):
     assert seen["near-duplicate removal"] == set(range(31))
     pieces = corpus_pipeline.pack(spark, table, "")
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == seen["source mixing"]
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(prose, spark):
+    a, b, c, d = (prose(100) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, c), (3, d)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    out = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted(((r.doc_id or 0, r.text) for r in out)) == sorted([(1, a), (0, b), (0, c), (3, d)])
