@@ -87,9 +87,9 @@ def with_mixture_columns(docs: DataFrame) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Weights that even out sources, languages and topics, and the documents drawn by them."""
+    """Weights that even out sources, languages and topics, and nine tenths of all tokens drawn by them."""
     docs = with_mixture_columns(documents(spark, folder)).select("doc_id", "source", "lang", "topic", "tokens")
-    return sample_mixture(docs)
+    return sample_mixture(docs, draw_share=0.9)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from roadmart.llm.jobs import source_mixture, with_mixture_columns
 
 
 def test_stages_keep_columns_and_take_effect(docs, prose, spark):
@@ -26,3 +27,9 @@ def test_near_duplicates_with_repeated_and_missing_ids(prose, spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     out = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
     assert sorted(((r.doc_id or 0, r.text) for r in out)) == sorted([(1, a), (0, b), (0, c), (3, d)])
+
+
+def test_a_tiny_source_does_not_starve_the_others(docs, spark, tmp_path):
+    table = docs(["some words of text " * 20] * 5000 + ["x"], ["large"] * 5000 + ["tiny"])
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    assert source_mixture(spark, str(tmp_path)).where("selected").count() > 4000
