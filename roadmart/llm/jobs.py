@@ -81,9 +81,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_mixture_columns(docs: DataFrame) -> DataFrame:
-    """Add the ``topic`` and the ``tokens`` (parts between blanks) that mixing goes by."""
+    """Add the ``topic`` and the ``tokens`` that mixing goes by.
+
+    Tokens are estimated as a quarter of the UTF-8 bytes, which works for scripts without blanks
+    too, and one for the text's end.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.withColumns({"topic": topic_of(text), "tokens": F.size(F.split(text, " ")).cast("long")})
+    return docs.withColumns({"topic": topic_of(text), "tokens": (F.ceil(F.octet_length(text) / 4) + 1).cast("long")})
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

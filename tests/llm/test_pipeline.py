@@ -33,3 +33,8 @@ def test_a_tiny_source_does_not_starve_the_others(docs, spark, tmp_path):
     table = docs(["some words of text " * 20] * 5000 + ["x"], ["large"] * 5000 + ["tiny"])
     table.write.parquet(f"{tmp_path}/documents.parquet")
     assert source_mixture(spark, str(tmp_path)).where("selected").count() > 4000
+
+
+def test_tokens_count_in_every_script(docs):
+    rows = with_mixture_columns(docs(["道路" * 500, "a road\n" * 400, None])).orderBy("doc_id").collect()
+    assert [r.tokens for r in rows] == [751, 701, 1]
