@@ -46,8 +46,9 @@ class TextEncoder(dict):
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         rules = json.loads(definition)
+        #: Strings with an id of their own, which the split pattern knows nothing of.
+        self.added = [t["content"] for t in rules.get("added_tokens") or []]
         split = rules.get("pre_tokenizer") or {}
         self.by_piece = (
             rules.get("normalizer") is None and rules["model"]["type"] == "BPE" and split.get("type") == "ByteLevel"
@@ -63,7 +64,7 @@ class TextEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if self.by_piece and _PLAIN.fullmatch(text):
+        if self.by_piece and _PLAIN.fullmatch(text) and not any(t in text for t in self.added):
             return b"".join(map(self.__getitem__, _PIECE.findall(text)))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 

@@ -16,7 +16,6 @@ from roadmart.llm.tokens import encoder, tokenizer_path
 
 def _plain():
     t = Tokenizer.from_file(tokenizer_path())
-    t.encode_special_tokens = True
     return lambda text: np.array([*t.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
 
 
@@ -29,6 +28,12 @@ def test_ids_by_piece_equal_the_tokenizers(text):
     assert known.encode(text) == _plain()(text)[:-1].tobytes()
 
 
+def test_added_tokens_in_a_text_have_their_own_id():
+    with open(tokenizer_path(), encoding="utf-8") as f:
+        known = encoder(f.read())
+    assert np.frombuffer(known.encode("a<|endoftext|>b"), "<u4").tolist() == [64, 50256, 65]
+
+
 @pytest.fixture
 def odd(docs, prose):
     texts = [prose(n) for n in (3, 900, 2500, 40, 700, 1)] + [None, "", "日本語 ½ <|endoftext|>", prose(5), "same", "same"]
