@@ -23,6 +23,8 @@ from roadmart.llm.common import staged
 from roadmart.llm.tokens import width_of, with_token_ids
 
 REST = "(rest)"
+#: Into so many slices at most the shared queue is cut.
+MOST_SLICES = 1000
 
 
 class Schedule:
@@ -75,6 +77,32 @@ def _positions(batches: Iterator[pa.RecordBatch], item: int) -> Iterator[pa.Reco
             [*batch.schema.names, "part", "doc_tokens", "at"])
 
 
+def _shared_queue(coded: DataFrame, small: DataFrame, slices: int) -> DataFrame:
+    """Places in the queue that the sources of ``small`` share, for runs of their documents.
+
+    The queue has so many slices, and each source is dealt over all of them evenly, from a slice
+    of its own on; so sources advance together, however the input is ordered. A run has the
+    documents of one partition and source whose ``at`` is from ``first`` to below ``last``.
+    """
+    source = Window.partitionBy("_source")
+    earlier = source.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    small = small.select(
+        "_part", "_source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead"), F.sum("n").over(source).alias("all"))
+    step = F.floor((F.col("ahead") + F.col("at")) * F.lit(slices) / F.col("all"))
+    here = (coded["part"] == small["_part"]) & coded["source"].eqNullSafe(small["_source"])
+    runs = staged(
+        coded.join(small, here)
+        .groupBy("_part", "_source", F.pmod(step + F.xxhash64("_source") % slices, F.lit(slices)).alias("slice"))
+        .agg(F.sum("doc_tokens").alias("n"), F.min("at").alias("first")), "runs")
+    lower = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.groupBy("slice").agg(F.sum("n").alias("_n")).select(
+        "slice", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("slice").orderBy("_part", "_source").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("start") + F.coalesce(F.sum("n").over(inside), F.lit(0)) - F.col("first")
+    return runs.join(starts, "slice").select(
+        "_part", "_source", before.alias("before"), "first", (F.col("first") + F.col("n")).alias("last"))
+
+
 def pack_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     targets: Mapping[str, float] | None = None, sequence_tokens: int = 1024, window_sequences: int = 256,
@@ -85,8 +113,9 @@ def pack_documents(
     Each window of ``window_sequences`` sequences holds the sources in proportion to
     ``targets`` (by default their shares of all tokens), to within a packet of one sequence
     for each source. Once a source is used up, the others go on in proportion. Only the last
-    sequence has padding. Each of the ``most_queues`` largest sources has a queue; the rest
-    share one. NULL is a source of its own, without a target it shares the rest's queue.
+    sequence has padding. Each of the ``most_queues`` largest sources has a queue, those with
+    a target first; the rest share one, in which they alternate and which has their targets'
+    sum. NULL is a source of its own, without a target.
 
     A piece has the document's id, ``start`` (the document's ids before it), ``length``,
     ``ids_crc32`` (of its ids as little-endian unsigned 32-bit numbers), ``doc_tokens`` (all of
@@ -104,7 +133,9 @@ def pack_documents(
             lambda batches: _positions(batches, item),
             f"_id {kind}, source string, ids binary, part int, doc_tokens bigint, at bigint"), "token-ids")
     parts = staged(coded.groupBy("part", "source").agg(F.sum("doc_tokens").alias("n")), "parts")
-    top = parts.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(most_queues).collect()
+    top = parts.groupBy("source").agg(F.sum("n").alias("n"))
+    aimed = F.coalesce(F.col("source").isin(list(targets or {})), F.lit(False))
+    top = top.orderBy(F.desc(aimed), F.desc("n"), "source").limit(most_queues).collect()
     queues = {r["source"]: i for i, r in enumerate(top)}
     numbers = docs.sparkSession.createDataFrame([*queues.items()] or [(None, 0)], "name string, number int")
     parts = parts.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name")), "left").select(
@@ -118,9 +149,21 @@ def pack_documents(
         totals[r["queue"]] = r["n"]
     share = totals / max(1, totals.sum())
     if targets:
-        share = np.array([targets.get(s, 0.0) for s in queues] + [targets.get(REST, 0.0)], float)
+        named = parts.where((F.col("queue") == len(top)) & F.col("_source").isin(list(targets))).select("_source").distinct()
+        rest = targets.get(REST, 0.0) + sum(targets[r["_source"]] for r in named.collect() if r["_source"] != REST)
+        share = np.array([targets.get(s, 0.0) for s in queues] + [rest], float)
         share = share / max(share.sum(), 1e-300)
     window = sequence_tokens * window_sequences
+    parts = parts.select("_part", "_source", "queue", "before", "n")
+    here = (coded["part"] == parts["_part"]) & coded["source"].eqNullSafe(parts["_source"])
+    if totals[len(top)]:
+        slices = int(min(MOST_SLICES, -(-totals.sum() // window)))
+        shared = _shared_queue(coded, parts.where(F.col("queue") == len(top)), slices)
+        parts = parts.where(F.col("queue") < len(top)).select(
+            "_part", "_source", "queue", "before", F.lit(0).cast("long").alias("first"), F.col("n").alias("last")
+        ).unionByName(shared.withColumn("queue", F.lit(len(top))))
+        here = (coded["part"] == parts["_part"]) & coded["source"].eqNullSafe(parts["_source"])
+        here = here & (coded["at"] >= parts["first"]) & (coded["at"] < parts["last"])
     schedule = Schedule(totals, np.rint(share * window).astype(np.int64), sequence_tokens)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +187,6 @@ def pack_documents(
                  pa.array(sequence, pa.int64()), pa.array(offset, pa.int64()), taken.column(2), pa.array(piece, pa.binary())],
                 ["_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "ids"])
 
-    here = (coded["part"] == parts["_part"]) & coded["source"].eqNullSafe(parts["_source"])
     pieces = coded.join(parts, here).select("_id", "source", "ids", "doc_tokens", "at", "queue", "before").mapInArrow(
         cut, f"_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
              "offset bigint, source string, ids binary")

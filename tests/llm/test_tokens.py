@@ -64,6 +64,20 @@ def test_windows_follow_the_targets(docs, prose):
         assert abs(share - 0.5) <= 2 * 32 / (32 * 40)
 
 
+def test_small_sources_alternate_in_their_shared_queue(docs, prose):
+    names = ["large"] * 100 + [f"small{i // 20}" for i in range(100)]  # ordered by source
+    table = docs([prose(30) for _ in names], names).coalesce(1)
+    pack = {"sequence_tokens": 32, "window_sequences": 64, "most_queues": 1}
+    pieces = pack_documents(table, **pack).toPandas()
+    assert pieces.groupby("doc_id").length.sum().equals(pieces.groupby("doc_id").doc_tokens.first().rename("length"))
+    assert not pieces.duplicated(["sequence_id", "offset"]).any()
+    half = pieces[pieces.sequence_id < pieces.sequence_id.max() / 2]
+    assert half.source.nunique() == 6
+    aimed = pack_documents(table, targets={"large": 1, "small1": 1, "small2": 2}, **pack).toPandas()
+    first = aimed[aimed.sequence_id < 64]
+    assert abs(first[first.source != "large"].length.sum() / first.length.sum() - 0.75) < 0.05
+
+
 def test_token_file_round_trip(odd):
     rows = read_token_blocks(*write_token_blocks(odd)).orderBy("id").collect()
     at = 0
