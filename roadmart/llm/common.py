@@ -59,3 +59,24 @@ def numbered_within(df: DataFrame, by: str, to: str) -> DataFrame:
         .withColumn(to, F.col("_first") + F.col("_rank"))
         .drop("_at", "_piece", "_by", "_p", "_first", "_rank")
     )
+
+
+def numbered_in_order(df: DataFrame, by: list[Column], to: str) -> DataFrame:
+    """Number all rows from 0 without gaps in the order of ``by``, in column ``to``.
+
+    Ranges of the order are sorted each on its own, and their row counts give every range its
+    first number. Rows that tie keep the order of the input and can be split over ranges.
+    """
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = [*by, F.col("_tie").asc()]
+    rows = tied.repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("_tie")
+    rows = staged(rows.withColumn("_nth", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("_nth", 33)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    first = rows.groupBy(part.alias("_range")).count().select(  # one row per partition
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return (
+        rows.withColumn("_range", part).join(F.broadcast(first), "_range")
+        .withColumn(to, F.col("_before") + F.col("_nth").bitwiseAND(F.lit((1 << 33) - 1))).drop("_range", "_before", "_nth")
+    )

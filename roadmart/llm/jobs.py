@@ -12,15 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm.common import utf8_crc32
+from roadmart.llm.common import ascii_lower, utf8_crc32
+from roadmart.llm.countjoin import similarity_groups
 from roadmart.llm.fingerprints import fingerprint_with_edits
 from roadmart.llm.language import identify_languages, train_language_model
 from roadmart.llm.licenses import scan_licenses
 from roadmart.llm.lines import drop_recurring_lines
+from roadmart.llm.merkle import build_manifest, folded, proof_digest, prove, row_digest
 from roadmart.llm.mixing import sample_mixture, topic_of
 from roadmart.llm.neardup import near_duplicates
 from roadmart.llm.packing import pack_documents
 from roadmart.llm.repetition import flag_repetition
+from roadmart.llm.search import build_index, search
 from roadmart.llm.sharding import assign_shards
 from roadmart.llm.tokenfile import read_token_blocks, write_token_blocks
 
@@ -118,3 +121,31 @@ def without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of edited versions, with their likeness."""
     return fingerprint_with_edits(documents(spark, folder))
+
+
+def ranked_benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best, to find leaked test questions."""
+    return search(build_index(documents(spark, folder)), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove each document's membership in the dataset's manifest.
+
+    A third of the documents, chosen by id, are checked with their text in lower case, to show
+    that the proofs notice a changed text.
+    """
+    docs = documents(spark, folder)
+    own, text = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], F.col("text")
+    leaf = row_digest(*own, text)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    now = F.when(altered, row_digest(*own, ascii_lower(text))).otherwise(leaf)
+    manifest = build_manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), now.alias("now")), "lang", "doc_id")
+    root = F.lit(manifest.root).cast("string")
+    return prove(manifest).select(
+        "doc_id", "leaf", "subroot", root.alias("root"), proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded(F.col("now"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.9 or more on three-word shingles."""
+    return similarity_groups(documents(spark, folder))

@@ -58,14 +58,15 @@ def runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = end
 
 
-def word_hashes(at: np.ndarray, data: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(at: np.ndarray, data: np.ndarray, fold_case: bool = False,
+                gap: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a run's words in order, and the offsets of each text's words among them.
 
-    ``fold_case`` treats A-Z as a-z.
+    ``fold_case`` treats A-Z as a-z. ``gap`` marks the bytes that part words.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    solid = ~_SPACE[data]
+    solid = ~gap[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
@@ -78,6 +79,29 @@ def word_hashes(at: np.ndarray, data: np.ndarray, fold_case: bool = False) -> tu
     return mixed((total[end] - total[start]) * back[start]), np.searchsorted(start, at)
 
 
+def word_pieces(column: pa.Array, fold_case: bool = False, gap: np.ndarray = _SPACE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and hashes of all words in order, a piece of about ``RUN_BYTES`` at a time.
+
+    Long texts are cut between words, so memory doesn't grow with a text's length.
+    """
+    at, data = text_buffers(column)
+    low, end = int(at[0]), int(at[-1])
+    while low < end:
+        high = min(low + RUN_BYTES, end)
+        whole = int(at[np.searchsorted(at, high, "right") - 1])
+        if whole > low:
+            high = whole
+        else:  # within a long text: on to its next gap
+            stop = int(at[np.searchsorted(at, low, "right")])
+            while high < stop and not gap[data[high]]:
+                high += 1
+        inside = at[(at > low) & (at < high)] - low
+        words, first = word_hashes(np.r_[0, inside, high - low], data[low:high], fold_case, gap)
+        row = np.searchsorted(at, np.r_[low, inside + low], "right") - 1
+        yield np.repeat(row, np.diff(first)), words
+        low = high
+
+
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Each text's set of ``size``-word shingles as sorted 64-bit hashes, A-Z folded.
 
