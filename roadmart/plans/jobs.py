@@ -253,12 +253,15 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_collision_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge deliveries batch by batch (file and ingest day) into the staged table."""
-    raw = deliveries.with_batch_id(spread_if_narrow(read_raw(spark, data_dir, "collision_reports")))
+    """Merge deliveries one batch at a time (a file's rows of one day) into a stored table.
+
+    Records whose latest delivery is rejected stay stored with the reason, but aren't returned.
+    """
     table_dir = new_run_folder(f"{work_root(spark)}/roadmart/deliveries")
-    deliveries.write_batches(raw, table_dir)
-    cur = deliveries.current_table(deliveries.read_log(spark, table_dir)[0])
-    return cur.select("record", "ingested_at", "collision_date", "road_surface", "collision_classification")
+    for batch in deliveries.delivery_batches(read_raw(spark, data_dir, "collision_reports")):
+        deliveries.merge_batch(spark, table_dir, batch)
+    return deliveries.stored_deliveries(spark, table_dir).where("reason IS NULL").select(
+        "record", "ingested_at", "collision_date", "road_surface", "collision_classification")
 
 
 def collision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,8 +123,8 @@ def build_mart(
         "weather_all", fp("weather_all", "stations", "parsed", raw_inputs=("weather_hourly",)),
         lambda: staging.prepare_weather(raw.weather, s["stations"], s["collisions"], params),
     )
-    s["clean_weather"] = s["weather_all"].where(F.col("wind_direction").between(-1, 36))
-    s["weather_rejects"] = s["weather_all"].where(~F.col("wind_direction").between(-1, 36))
+    s["clean_weather"] = s["weather_all"].where(F.col("wind_direction").between(*staging.WIND_DIRECTIONS))
+    s["weather_rejects"] = s["weather_all"].where(~F.col("wind_direction").between(*staging.WIND_DIRECTIONS))
 
     def keyed_weather() -> DataFrame:
         valid, _bad = split_valid(quality.weather_candidates(s["weather_all"]), quality.WEATHER_RULES)

@@ -140,6 +140,9 @@ def select_stations(stations: DataFrame, p: MartParams = MartParams()) -> DataFr
     )
 
 
+#: Tens of degrees, and -1 for a direction that is not known.
+WIND_DIRECTIONS = (-1, 36)
+
 WEATHER_COLUMNS = [
     "station_id", "station_name", "latitude", "longitude", "date_time", "temperature", "weather_type",
     "visibility", "wind_speed", "wind_direction", "pressure",
@@ -153,7 +156,8 @@ def prepare_weather(
 
     Cheap filters run first (station equi join, start date), then the band semi
     join against collision timestamps, then one row per station and hour, the
-    per-station interpolation of temperature and the sentinel fills.
+    per-station interpolation of temperature and the sentinel fills. Rows with an impossible
+    wind direction are no neighbours of the others: temperatures are filled without them.
     The per-station window holds at most one row per hour of the covered span.
     """
     obs = (
@@ -169,8 +173,9 @@ def prepare_weather(
         ["station_id", "date_time"],
         "temp_c",
     )
+    impossible = F.coalesce(~F.col("wind_dir_10s_deg").between(*WIND_DIRECTIONS), F.lit(False))
     filled = interpolate_by_position(
-        one, ["station_id"], [("date_time", False)], "temp_c", "temperature", fill_leading=True
+        one.withColumn("_impossible", impossible), ["station_id", "_impossible"], [("date_time", False)], "temp_c", "temperature", fill_leading=True
     ).select(
         "station_id", "station_name", "latitude", "longitude", "date_time", "temperature",
         F.when(F.col("weather").isNull() | (F.col("weather") == "NA"), F.lit("Unknown")).otherwise(F.col("weather")).alias("weather_type"),
@@ -187,7 +192,7 @@ def clean_weather(
 ) -> tuple[DataFrame, DataFrame]:
     """The weather dimension rows and the rows rejected for a wind direction outside -1..36."""
     filled = prepare_weather(weather, selected, collisions, p)
-    bad = ~F.col("wind_direction").between(-1, 36)
+    bad = ~F.col("wind_direction").between(*WIND_DIRECTIONS)
     rejects = filled.where(bad).withColumn("reason", F.lit("wind_direction out of range"))
     return filled.where(~bad), rejects
 

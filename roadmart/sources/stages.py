@@ -68,9 +68,10 @@ def file_signature(spark: SparkSession, path: str) -> str:
 
 
 def code_version() -> str:
-    """Hash of this package's source, so staged results follow code changes."""
+    """Hash of the source that builds marts, so staged results follow its changes."""
     h = hashlib.sha256()
-    for base, _dirs, files in sorted(os.walk(_PACKAGE_DIR)):
+    folders = [os.path.join(_PACKAGE_DIR, part) for part in ("functions", "operators", "plans", "sources")]
+    for base, _dirs, files in sorted(entry for folder in folders for entry in os.walk(folder)):
         for name in sorted(files):
             if name.endswith(".py"):
                 with open(os.path.join(base, name), "rb") as fh:

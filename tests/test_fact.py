@@ -64,9 +64,9 @@ def test_match_weather_picks_nearest_of_time_candidates(spark):
         coll_rows.append((f"c{i}", d, rng.randrange(1440), 45.3 + rng.random() * 0.2, -75.8 + rng.random() * 0.3))
     coll = spark.createDataFrame(
         coll_rows, "record string, collision_date date, minute_of_day int, latitude double, longitude double")
-    matched, rejects = fact.match_weather(coll, _weather(spark, obs), 2)
-    got = {r.record: (r.station_id, r.weather_time) for r in matched.collect()}
-    rej = {r.record for r in rejects.collect()}
+    rows = fact.match_weather_all(coll, _weather(spark, obs), 2).collect()
+    got = {r.record: (r.station_id, r.weather_time) for r in rows if r.reason is None}
+    rej = {r.record for r in rows if r.reason is not None}
     where = {1: (45.40, -75.70), 2: (45.33, -75.67), 3: (45.45, -75.60)}
     for rec, d, m, lat, lon in coll_rows:
         cands = _brute_candidates(obs, d, m, 2)
