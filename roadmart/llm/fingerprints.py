@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadmart.llm.common import staged
 
 SAMPLES = 64
+PERCENTILES = 200
 _HEX = 4  # hexadecimal digits of each sample
 
 
@@ -51,15 +52,23 @@ def likeness(one: Column, other: Column) -> Column:
 def with_neighbour(docs: DataFrame, id_col: str, text_col: str, rows_per_range: int = 2000) -> DataFrame:
     """``_range``, id, text, and the id and text of the document before it in ascending id order.
 
-    The first document gets the last one. Ids must be unique integers. They are cut into
-    ranges of equal width, each sorted on its own; only a range's first document looks its
-    neighbour up in another range.
+    The first document gets the last one. Ids must be unique integers; rows without one are left
+    out. Ids are cut into ranges of about ``rows_per_range`` rows, each sorted on its own; only a
+    range's first document looks its neighbour up in another range. Ranges follow the ids'
+    percentiles, so ids far from all others don't widen them.
     """
     docs = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    ends = docs.agg(F.min("_id"), F.max("_id"), F.count("_id")).first()
-    low, high, n = ends[0] or 0, ends[1] or 0, ends[2]
-    width = max(1, -(-(high - low + 1) * rows_per_range // max(1, n)))
-    at = F.floor((F.col("_id") - F.lit(low)) / F.lit(width)).cast("long")
+    docs = docs.where(F.col("_id").isNotNull())
+    steps = [i / PERCENTILES for i in range(1, PERCENTILES)]
+    facts = docs.agg(F.min("_id"), F.max("_id"), F.count("_id"), F.percentile_approx("_id", steps, 10 * PERCENTILES)).first()
+    low, high, n = facts[0] or 0, facts[1] or 0, facts[2]
+    marks = sorted({low, *(facts[3] or []), high + 1})
+    edges = F.lit(marks)
+    step = F.least(F.size(F.filter(edges, lambda mark: mark <= F.col("_id"))), F.lit(max(1, len(marks) - 1)))
+    start, end = F.get(edges, step - 1), F.coalesce(F.get(edges, step), F.lit(high + 1))
+    parts = max(1, -(-n // (max(1, len(marks) - 1) * rows_per_range)))
+    inside = F.floor((F.col("_id") - start).cast("double") * parts / F.greatest(end - start, F.lit(1)))
+    at = (step.cast("long") * parts + F.least(inside, F.lit(parts - 1))).cast("long")
     # a range's first document follows the last one of the nearest range below that has any
     tops = docs.groupBy(at.alias("_range")).agg(F.max("_id").alias("_top"))
     below = F.lag("_top", 1, high).over(Window.orderBy("_range"))

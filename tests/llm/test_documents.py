@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from roadmart.llm.fingerprints import fingerprint_with_edits, likeness, signatures
+from roadmart.llm.fingerprints import fingerprint_with_edits, likeness, signatures, with_neighbour
 from roadmart.llm.language import identify_languages, train_language_model
 from roadmart.llm.licenses import scan_licenses
 from roadmart.llm.lines import drop_recurring_lines
@@ -124,6 +124,19 @@ def test_mixture_meets_all_targets(spark):
     assert np.allclose(drawn / drawn.sum(), [.2, .3, .5], atol=.05)
 
 
+def test_scarce_values_make_up_for_each_other(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, str(rng.choice(["web", "books", "code"], p=[.8, .15, .05])), str(rng.choice(["en", "fr"], p=[.9, .1])), "t", 10)
+            for i in range(20_000)] + [(20_000, "tiny", "en", "t", 10)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, topic string, tokens bigint")
+    out = sample_mixture(docs, power=0.7).toPandas()
+    drawn = out[out.selected]
+    for dim in ("source", "lang"):
+        held = out[dim].value_counts(normalize=True) ** 0.7
+        assert np.allclose(drawn[dim].value_counts(normalize=True).reindex(held.index).fillna(0), held / held.sum(), atol=.015)
+    assert len(drawn) > 8000
+
+
 def test_mixture_draws_the_given_share(spark):
     rows = [(i, "rare" if i % 50 == 0 else "small" if i % 5 == 0 else "large", None, "t", 10) for i in range(8000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, topic string, tokens bigint")
@@ -173,6 +186,15 @@ def test_fingerprints_follow_similarity(docs, prose):
     assert rows[40].fingerprint == rows[41].fingerprint != rows[42].fingerprint
 
 
+def test_ids_far_from_all_others_dont_widen_the_ranges(spark):
+    ids = [*range(4000), 2**60, -(2**59), None]
+    table = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id bigint, text string")
+    rows = with_neighbour(table, "doc_id", "text", rows_per_range=100).select("_range", "_id", "_next", "_next_text").collect()
+    order = sorted(i for i in ids if i is not None)
+    assert {r._id: (r._next, r._next_text) for r in rows} == {b: (a, f"text {a}") for a, b in zip([order[-1], *order], order)}
+    assert max(Counter(r._range for r in rows).values()) < 300
+
+
 def test_a_heavy_shared_word_decides_most_samples(docs):
     texts = [" ".join(["the"] * 1000 + [f"{own}{i}" for i in range(200)]) for own in "abcdefgh"]
     signed = signatures(docs(texts), ["doc_id"])
