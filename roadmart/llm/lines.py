@@ -59,16 +59,20 @@ def recurring_lines(docs: DataFrame, text_col: str, min_docs: int, depth: int, m
         .groupBy("leaf", "size").agg(F.count("*").alias("docs"), F.sum("count").alias("leaf_lines"))
         .where(F.col("docs") >= _least_docs(F.col("size"), min_docs)).select("leaf", "leaf_lines")
     )
-    # plain lines are shuffled to their leaf; their words, which take more room, are cut again afterwards
-    shared = lines.select("_row", "line", "leaf", "text").join(leaves, "leaf")
-    shared = staged(shared.select("_row", "line", "leaf", "leaf_lines", _words(F.col("text")).alias("words")), "shared-lines")
-    line = ["_row", "line", "leaf", "leaf_lines", "size"]
-    words = shared.withColumn("size", F.size("words")).select(*line, F.posexplode("words").alias("at", "word"))
-    constant = words.groupBy("leaf", "at", "word").agg(F.count("*").alias("held")).where(F.col("held") >= min(2, min_docs))
-    marked = words.join(constant, ["leaf", "at", "word"], "left").withColumn("part", F.xxhash64("at", "word"))
+    shared = staged(
+        lines.select("_row", "line", "leaf", "text").join(leaves, "leaf").withColumn("same", F.xxhash64("text")), "shared-lines")
+    # equal lines are cut into words once, with their number
+    distinct = shared.groupBy("leaf", "leaf_lines", "same").agg(F.min("text").alias("text"), F.count("*").alias("copies"))
+    line = ["leaf", "leaf_lines", "same", "size"]
+    words = distinct.withColumn("words", _words(F.col("text"))).select(
+        "leaf", "leaf_lines", "same", "copies", F.size("words").alias("size"), F.posexplode("words").alias("at", "word"))
+    words = staged(words.select(
+        *line, "copies", F.xxhash64("at", "word").alias("part"), (_masked(F.col("word")) == FIELD).alias("field")), "line-words")
+    constant = words.groupBy("leaf", "part").agg(F.sum("copies").alias("held")).where(F.col("held") >= min(2, min_docs))
+    marked = words.join(constant, ["leaf", "part"], "left")
     # from wide to narrow: each kind of constant includes the one before
     enough = F.col("held") >= _least_docs(F.col("size"), min_docs)
-    plain = enough & (_masked(F.col("word")) != FIELD)
+    plain = enough & ~F.col("field")
     kinds = [plain & (F.col("held") >= common_share * F.col("leaf_lines")), plain, enough]
     templates = marked.groupBy(*line).agg(*[
         f(F.when(kind, F.col("part"))).alias(f"{name}{i}")
@@ -76,8 +80,9 @@ def recurring_lines(docs: DataFrame, text_col: str, min_docs: int, depth: int, m
     template = F.coalesce(*[
         F.when(F.col(f"_held{i}") >= least_constant * F.col("size"), F.xxhash64("leaf", F.lit(i), f"_parts{i}"))
         for i in range(len(kinds))])
+    templates = templates.select("leaf", "same", "size", template.alias("template")).where("template IS NOT NULL")
     templates = staged(
-        templates.select("_row", "line", "size", template.alias("template")).where("template IS NOT NULL"), "line-templates")
+        shared.select("_row", "line", "leaf", "same").join(templates, ["leaf", "same"]).drop("leaf", "same"), "line-templates")
     recurring = (
         templates.groupBy("template", "size", "_row").agg(F.min("line").alias("line"))
         .groupBy("template", "size").agg(F.count("*").alias("docs"), F.min(F.struct("_row", "line")).alias("lead"))
