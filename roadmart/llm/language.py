@@ -106,6 +106,15 @@ def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([counts[hit].astype("<f4").tobytes()], pa.binary())], ["lang", "buckets", "counts"])
 
 
+def even_quotas(held: dict[str, int], total: int) -> dict[str, int]:
+    """How many rows to take of each language, as even as their numbers of rows allow."""
+    quotas, left = {}, total
+    for i, lang in enumerate(sorted(held, key=lambda x: (held[x], x))):
+        quotas[lang] = min(held[lang], left // (len(held) - i))
+        left -= quotas[lang]
+    return quotas
+
+
 def train_language_model(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     sample_rows: int = 3000, dims: int = 16, epochs: int = 5, rate: float = 0.5, seed: int = 7,
@@ -113,27 +122,24 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model on at most ``sample_rows`` labelled rows with a letter in their text.
 
-    The sample takes rows in hash order of their id, in turn from each language, so rare
-    languages are not lost. A fifth of it calibrates: the temperature by log likelihood,
+    The sample takes rows in hash order of their id and text, as many from each language as
+    the rarer ones leave room for, so no language is lost and repeated or NULL ids do no harm. A fifth of it calibrates: the temperature by log likelihood,
     and ``reject_below`` such that at most the share ``wrong_rejections`` of rightly
     labelled texts fall under it (never above 0.4). Without any labelled row the model
     knows no language and answers ``und``.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    order = F.xxhash64(F.col(id_col), F.lit(seed))
-    turn = Window.partitionBy("lang").orderBy("_h")
-    # The narrow columns decide first; texts are read only for rows below each language's last hash.
-    narrow = (
-        docs.where(F.col(lang_col).isNotNull())
-        .select(F.col(lang_col).cast("string").alias("lang"), order.alias("_h"))
-        .withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= sample_rows)
-        .orderBy("_turn", "_h").limit(sample_rows)
-    )
-    limits = narrow.groupBy("lang").agg(F.max("_h").alias("_last"))
-    chosen = (
-        labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), order.alias("_h"))
-        .join(limits, "lang").where(F.col("_h") <= F.col("_last")).select("lang", "text")
-    )
+    name = F.col(lang_col).cast("string")
+    counts = docs.where(name.isNotNull()).groupBy(name.alias("lang")).count()
+    held = {r["lang"]: r["count"] for r in counts.orderBy(F.desc("count"), "lang").limit(sample_rows).collect()}
+    turns = even_quotas(held, sample_rows)
+    # A few more rows than needed pass by their hash alone; the window then sees only those.
+    shares = [(lang, turns[lang], min(1.0, (1.3 * turns[lang] + 50) / held[lang])) for lang in held]
+    shares = docs.sparkSession.createDataFrame(shares, "lang string, quota bigint, share double")
+    order = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
+    labelled = docs.where(F.col(text_col).rlike(r"\p{L}")).select(name.alias("lang"), F.col(text_col).alias("text"), order.alias("_h"))
+    drawn = labelled.join(F.broadcast(shares), "lang").where(F.shiftrightunsigned("_h", 11) * F.lit(2.0**-53) < F.col("share"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("_h"))
+    chosen = drawn.withColumn("_turn", turn).where("_turn <= quota").select("lang", "text")
     rows = chosen.mapInArrow(_histograms, "lang string, buckets binary, counts binary").collect()
     languages = sorted({r["lang"] for r in rows})
     if not languages:
@@ -205,6 +211,7 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
             yield pa.StructArray.from_arrays(
                 [pa.array(names[best], pa.string()), pa.array(p[np.arange(len(p)), best], pa.float64())],
                 ["lang", "score"])
+        pa.default_memory_pool().release_unused()
 
     guess = predict(F.coalesce(text, F.lit("")))
     legible = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))

@@ -186,6 +186,7 @@ def pack_documents(
                 [taken.column(0), *[pa.array(x, pa.int64()) for x in (start, n, crc)], taken.column(1),
                  pa.array(sequence, pa.int64()), pa.array(offset, pa.int64()), taken.column(2), pa.array(piece, pa.binary())],
                 ["_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "ids"])
+        pa.default_memory_pool().release_unused()
 
     pieces = coded.join(parts, here).select("_id", "source", "ids", "doc_tokens", "at", "queue", "before").mapInArrow(
         cut, f"_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "

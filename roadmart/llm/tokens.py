@@ -24,7 +24,8 @@ END_ID = 0
 #: The usual split of byte-level BPE, for characters on which Python's classes agree with Unicode's.
 _PIECE = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _PLAIN = re.compile("[\\t-\\r -~\\xa0-\\xb1\\xb4-\\xb8\\xba\\xbb\\xbf-\\u024f\\u2010-\\u2027\\u2030-\\u205e]*")
-_MOST_PIECES = 1_000_000
+#: Pieces kept in each of two generations; this bounds what a worker process holds on to.
+_MOST_PIECES = 60_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -45,6 +46,7 @@ class TextEncoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         rules = json.loads(definition)
         #: Strings with an id of their own, which the split pattern knows nothing of.
@@ -56,9 +58,12 @@ class TextEncoder(dict):
         self.signs = _byte_signs()
 
     def __missing__(self, piece: str) -> bytes:
-        shown = piece.encode().decode("latin-1").translate(self.signs)
-        ids = np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
-        if len(self) >= _MOST_PIECES:
+        ids = self.older.get(piece)
+        if ids is None:
+            shown = piece.encode().decode("latin-1").translate(self.signs)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
+        if len(self) >= _MOST_PIECES:  # what is still in use comes back from the older generation
+            self.older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
@@ -97,6 +102,9 @@ def with_token_ids(docs: DataFrame, text_col: str = "text", path: str | None = N
             yield pa.array(
                 [np.frombuffer(known.encode(t.as_py() or "") + b"\0\0\0\0", "<u4").astype(width).tobytes() for t in column],
                 pa.binary())
+        # workers live on after the task, and so would what they hold
+        known.older = {}
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn("ids", encode(F.coalesce(F.col(text_col), F.lit("")))).drop(text_col)
 
