@@ -202,13 +202,15 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     coded = staged(coded.withColumn("_row", F.monotonically_increasing_id()), "count-vectors")
     nodes = one_row_per_node(coded)
 
-    parts = nodes.select("node", F.explode("parts").alias("part"))
-    hubs = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).where("hub != _last")
-    meetings = parts.join(hubs, "part").where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    areas = connected_components(meetings.distinct()).withColumnRenamed("label", "area")
+    parts = nodes.select("_row", F.explode("parts").alias("part"))
+    hubs = parts.groupBy("part").agg(F.min("_row").alias("hub"), F.max("_row").alias("_last")).where("hub != _last")
+    # a text is tied to the least of its parts' hubs, and that one to the others: few ties, whatever a part's texts
+    met = parts.join(hubs.select("part", "hub"), "part").groupBy("_row").agg(F.min("hub").alias("a"), F.collect_set("hub").alias("hubs"))
+    ties = met.select("a", F.explode(F.array_union("hubs", F.array("_row"))).alias("b")).where("a != b")
+    areas = connected_components(ties.distinct()).select(F.col("node").alias("_row"), F.col("label").alias("area"))
     trees = areas.groupBy("area").agg(F.ceil(F.count("*") / TREE_TEXTS).alias("trees"), F.count("*").alias("texts"))
     members = staged(
-        nodes.select("_id", "node", "counts").join(areas, "node").join(trees, "area")
+        nodes.select("_row", "_id", "node", "counts").join(areas, "_row").join(trees, "area")
         .withColumn("tree", F.pmod(F.xxhash64("node"), F.col("trees"))), "areas")
     sets = staged(
         rows.join(members.select("_id", "node"), "_id").withColumn("set", full_set(F.col("_text"), words))
@@ -218,11 +220,11 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         point = points(part["counts"])
         middle = np.abs(point - np.median(point, axis=0)).sum(axis=1).argmin()
         pairs = np.r_[[[middle, middle]], central_pairs(point, percent)]
-        return pa.table([pa.chunked_array([[part["area"][0].as_py()] * len(pairs)], pa.binary()),
+        return pa.table([pa.chunked_array([[part["area"][0].as_py()] * len(pairs)], pa.int64()),
                          *_named(part["node"], part["node"], pairs)], ["area", "a", "b"])
 
     found = staged(members.select("area", "tree", "node", "counts").groupBy("area", "tree").applyInArrow(
-        central, "area binary, a binary, b binary"), "central-pairs")
+        central, "area bigint, a binary, b binary"), "central-pairs")
     # the centres of an area's trees are compared among themselves too
     centres = found.where("a = b").select("area", "a")
     across = centres.join(centres.groupBy("area").agg(F.min("a").alias("b")), "area").where("a != b").select("a", "b")
