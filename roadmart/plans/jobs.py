@@ -19,7 +19,7 @@ from roadmart.operators.cascade import cascade_delete
 from roadmart.operators.partitions import spread_if_narrow
 from roadmart.operators.spatial import grid_cell, in_box
 from roadmart.operators.temporal import interpolate_by_position
-from roadmart.plans import deliveries, quality, reports
+from roadmart.plans import deliveries, quality, reports, stable_keys, stored_reports
 from roadmart.plans.fact import FACT_COLUMNS, events_by_day
 from roadmart.plans.mart import MART_TABLES, Mart, build_mart, input_signature, open_published, publish, table_counts
 from roadmart.plans.staging import LOCATION_COLUMNS, UNKNOWN, WEATHER_COLUMNS
@@ -106,6 +106,23 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str, delivery: str =
     return counts.join(table_counts(after), "table_name")
 
 
+def mart_stable_keys(spark: SparkSession, data_dir: str, delivery: str = "2017collisions.csv") -> DataFrame:
+    """Rebuild the mart after a delivery without renumbering it; each dimension row's key before and after."""
+    root = f"{work_root(spark)}/roadmart/{fingerprint([data_dir])}"
+    before = build_mart(spark, data_dir, register=False, delivery=delivery)
+    after = build_mart(spark, data_dir, register=False, delivery=delivery, onto=before)
+    return stable_keys.key_changes(stable_keys.keep_keys(before, root), stable_keys.keep_keys(after, root))
+
+
+def update_stored_reports(spark: SparkSession, data_dir: str, delivery: str = "2017collisions.csv") -> DataFrame:
+    """Store all counting reports, then bring them up to date for one delivery; counts before and after."""
+    root = f"{work_root(spark)}/roadmart"
+    before = build_mart(spark, data_dir, register=False, delivery=delivery)
+    after = build_mart(spark, data_dir, register=False, delivery=delivery, onto=before)
+    return stored_reports.compare_counts(
+        stored_reports.stored_counts(before, root), stored_reports.stored_counts(after, root, before))
+
+
 def publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mart's tables for later programs; columns and rows as a new session reads them."""
     root = f"{work_root(spark)}/roadmart/{fingerprint([data_dir])}"
@@ -356,6 +373,18 @@ def weather_collision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weather_collision_rates(m.tables, read_raw(spark, data_dir, "weather_hourly"), m.stages["stations"])
 
 
+def daily_collisions_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's collisions beside its temperatures and running events, 2013 to 2017."""
+    m = mart(spark, data_dir)
+    return reports.daily_collisions_weather(m.tables, read_raw(spark, data_dir, "weather_hourly"), m.stages["stations"])
+
+
+def street_collision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collisions per kilometre of each named street."""
+    s = mart(spark, data_dir).stages
+    return reports.street_collision_rates(read_raw(spark, data_dir, "road_segments"), s["locations"], s["collisions"])
+
+
 def collision_star_2014(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
     """The wide fact-location-hour-accident table of one year for the anomaly study."""
     from roadmart.plans.anomaly import collision_star

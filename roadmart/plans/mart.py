@@ -50,13 +50,14 @@ PUBLISHED_COLUMNS = {
 
 @dataclass
 class Mart:
-    """Staged results and published tables of one mart build."""
+    """Staged results and published tables of one mart build; ``version`` names their content."""
 
     stages: dict[str, DataFrame] = field(default_factory=dict)
     tables: dict[str, DataFrame] = field(default_factory=dict)
     built: list[str] = field(default_factory=list)
     reused: list[str] = field(default_factory=list)
     seconds: dict[str, float] = field(default_factory=dict)
+    version: str = ""
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name] if name in self.tables else self.stages[name]
@@ -189,6 +190,7 @@ def build_mart(
         return with_dense_keys(kept, "collision_key", ["record"])
 
     mart_fp = fp("mart", "fact_all", "violations", "hour", "weather", "events")
+    m.version = mart_fp
     s["fact"] = store.stage("fact", mart_fp, final_fact)
     s["quarantine"] = s["fact_all"].join(s["fact"].select("record"), "record", "left_anti")
 

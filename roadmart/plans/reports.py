@@ -10,7 +10,7 @@ present even on empty input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 Tables = dict[str, DataFrame]
@@ -240,3 +240,61 @@ def weather_collision_rates(t: Tables, weather: DataFrame, stations: DataFrame,
         .agg(F.count(F.lit(1)).alias("station_hours"), F.coalesce(F.sum("n"), F.lit(0)).alias("collisions"))
         .withColumn("per_1000_hours", 1000 * F.col("collisions") / F.col("station_hours"))
     )
+
+
+def daily_collisions_weather(t: Tables, weather: DataFrame, stations: DataFrame, first_day: str = "2013-01-01",
+                             last_day: str = "2017-12-31") -> DataFrame:
+    """Each day's collisions, running events and temperatures, days without any included.
+
+    Temperatures are all delivered ones of the stations, whether or not a collision happened
+    near them. The heating and cooling measures say how far the day's mean lies below or
+    above 18 degrees. Events are counted by their first day and the day after their last, so
+    long ones cost no more than short ones.
+    """
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    days = t["hour"].sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("date"))
+    collisions = (
+        t["fact_table"].select("time_key", "fatal").join(t["hour"].select("time_key", "date"), "time_key")
+        .groupBy("date").agg(F.count(F.lit(1)).alias("collisions"), F.count_if("fatal").alias("fatal"))
+    )
+    running = t["event"].where((F.col("start_date") <= F.col("end_date")) & (F.col("end_date") >= lo))
+    starts = running.select(F.greatest("start_date", lo).alias("date"), F.lit(1).alias("change"))
+    ends = running.select(F.date_add("end_date", 1).alias("date"), F.lit(-1).alias("change"))
+    changes = starts.unionByName(ends).groupBy("date").agg(F.sum("change").alias("change"))
+    temps = (
+        weather.where(F.col("temp_c").isNotNull())
+        .join(stations.select(F.col("name").alias("station_name")), "station_name", "left_semi")
+        .groupBy(F.to_date("date_time").alias("date")).agg(F.min("temp_c").alias("min_temp"), F.max("temp_c").alias("max_temp"))
+    )
+    mean = (F.col("min_temp") + F.col("max_temp")) / 2
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    return (
+        days.join(collisions, "date", "left").join(changes, "date", "left").fillna(0)
+        .withColumn("events", F.sum("change").over(so_far)).join(temps, "date", "left").withColumn("mean_temp", mean)
+        .select("date", "collisions", "fatal", "events", "min_temp", "max_temp", "mean_temp",
+                F.when(F.col("mean_temp").isNotNull(), F.greatest(18 - F.col("mean_temp"), F.lit(0.0))).alias("heat_deg_days"),
+                F.when(F.col("mean_temp").isNotNull(), F.greatest(F.col("mean_temp") - 18, F.lit(0.0))).alias("cool_deg_days"))
+    )
+
+
+def street_collision_rates(roads: DataFrame, locations: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Collisions per kilometre of each named street, streets without collisions included.
+
+    A collision counts for the street nearest to it. Collisions are counted per street before
+    the streets are joined, so a street with very many of them is one row there.
+    """
+    steps = F.greatest(F.size("path") - 1, F.lit(0))
+    metres = F.aggregate(
+        F.zip_with(F.slice("path", F.lit(1), steps), F.slice("path", F.lit(2), steps),
+                   lambda a, b: F.hypot(a["x"] - b["x"], a["y"] - b["y"])),
+        F.lit(0.0), lambda total, step: total + step)
+    streets = roads.where(F.col("road_name").isNotNull()).groupBy("road_name").agg(
+        F.count(F.lit(1)).alias("segments"), (F.sum(metres) / 1000).alias("length_km"))
+    fatal = F.lower("collision_classification").contains("01")
+    counts = (
+        locations.where(F.col("layer_road").isNotNull()).select("record", F.col("layer_road").alias("road_name"))
+        .join(collisions.select("record", fatal.alias("fatal")), "record")
+        .groupBy("road_name").agg(F.count(F.lit(1)).alias("collisions"), F.count_if("fatal").alias("fatal"))
+    )
+    return streets.join(counts, "road_name", "left").fillna(0, ["collisions", "fatal"]).withColumn(
+        "per_km", F.when(F.col("length_km") > 0, F.col("collisions") / F.col("length_km")))
