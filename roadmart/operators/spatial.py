@@ -1,7 +1,7 @@
 """Spatial joins on projected (metre) coordinates, as equi joins on grid keys.
 
-Layers are indexed once into small tables keyed by a grid cell or a
-horizontal band; points look up their own key with an equi join (Spark broadcasts
+Layers are indexed once into small tables keyed by a grid cell; points look up
+their own cell with an equi join (Spark broadcasts
 the index while it is small in bytes) and finish the exact test with
 higher-order array functions, so there is no nested-loop join and no
 explode of point-candidate pairs.
@@ -85,13 +85,22 @@ def nearest_segment(
     )
 
 
-def polygon_band_index(polygons: DataFrame, id_col: str, name_col: str, rings_col: str, band: float) -> DataFrame:
-    """(band, polys): per horizontal band, each polygon's edges crossing it.
+def _crossed(e: Column, px: Column, py: Column) -> Column:
+    """Whether a ray from the point toward +x crosses the edge, its lower end included."""
+    return ((e["y1"] > py) != (e["y2"] > py)) & (
+        px < e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
+    )
+
+
+def polygon_cell_index(polygons: DataFrame, id_col: str, name_col: str, rings_col: str, side: float) -> DataFrame:
+    """(cx, cy, polys): the polygons over each square cell of the given side.
 
-    Edges of every ring (outer and holes) are kept, so the even-odd rule handles
-    holes. Horizontal edges never cross a horizontal ray and are dropped.
+    ``edges`` is NULL for a polygon that covers the whole cell, so points there need no test. For
+    a polygon whose border passes the cell, it lists the edges that a ray toward +x from within
+    the cell can cross. Edges of every ring (outer and holes) count, so the even-odd rule handles
+    holes.
     """
-    h = float(band)
+    h = float(side)
     edges = (
         polygons.select(F.col(id_col).alias("id"), F.col(name_col).alias("name"), F.explode(rings_col).alias("ring"))
         .select("id", "name", F.explode(_path_segments(F.col("ring"))).alias("s"))
@@ -100,53 +109,59 @@ def polygon_band_index(polygons: DataFrame, id_col: str, name_col: str, rings_co
             F.col("s.a.x").alias("x1"), F.col("s.a.y").alias("y1"),
             F.col("s.b.x").alias("x2"), F.col("s.b.y").alias("y2"),
         )
-        .where(F.col("y1") != F.col("y2"))
     )
-    bands = F.sequence(F.floor(F.least("y1", "y2") / h), F.floor(F.greatest("y1", "y2") / h))
+    low, high = F.least("y1", "y2"), F.greatest("y1", "y2")
+    edges = edges.withColumn("cy", F.explode(F.sequence(F.floor(low / h), F.floor(high / h))))
+    # the part of the edge within the row of cells, with a millimetre to spare for rounding
+    slope = F.try_divide(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+    ends = [F.col("x1") + (F.least(F.greatest(y, low), high) - F.col("y1")) * slope for y in (F.col("cy") * h, (F.col("cy") + 1) * h)]
+    rows = (
+        edges.withColumns({"left": F.coalesce(F.least(*[F.when(slope.isNotNull(), x) for x in ends]), F.least("x1", "x2")) - 1e-3,
+                           "right": F.coalesce(F.greatest(*[F.when(slope.isNotNull(), x) for x in ends]), F.greatest("x1", "x2")) + 1e-3})
+        .groupBy("cy", "id", "name")
+        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2", "left", "right")).alias("edges"),
+             F.floor(F.min("left") / h).alias("_first"), F.floor(F.max("right") / h).alias("_last"))
+    )
+    cells = rows.withColumn("cx", F.explode(F.sequence("_first", "_last")))
+    west = F.col("cx") * h
+    border = F.exists("edges", lambda e: (e["left"] <= west + h) & (e["right"] >= west))
+    ahead = F.filter("edges", lambda e: (e["y1"] != e["y2"]) & (e["right"] >= west))
+    cells = cells.select("cx", "cy", "id", "name", border.alias("border"), ahead.alias("edges"))
+    centre = [(F.col(c) + 0.5) * h for c in ("cx", "cy")]
+    covered = F.size(F.filter("edges", lambda e: _crossed(e, *centre))) % 2 == 1
+    plain = F.transform("edges", lambda e: F.struct(*[e[c].alias(c) for c in ("x1", "y1", "x2", "y2")]))
     return (
-        edges.withColumn("band", F.explode(bands))
-        .groupBy("band", "id", "name")
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-        .groupBy("band")
-        .agg(F.collect_list(F.struct("id", "name", "edges")).alias("polys"))
+        cells.where(F.col("border") | covered)
+        .groupBy("cx", "cy")
+        .agg(F.collect_list(F.struct("id", "name", F.when(F.col("border"), plain).alias("edges"))).alias("polys"))
     )
 
 
 def containing_polygon(
-    points: DataFrame, index: DataFrame, x: str, y: str, band: float, out_id: str, out_name: str
+    points: DataFrame, index: DataFrame, x: str, y: str, side: float, out_id: str, out_name: str
 ) -> DataFrame:
     """Add the id and name of the polygon containing each point (lowest id if several).
 
-    Half-open even-odd ray casting toward +x: an edge counts when exactly one end
-    lies above the point and it crosses strictly to the right. A point on an edge
-    shared by two polygons is therefore inside exactly one of them. Points in no
+    Each point looks up its cell in a :func:`polygon_cell_index` of the same ``side``. Only in
+    cells that a border passes are edges tested, by half-open even-odd ray casting toward +x: an
+    edge counts when exactly one end lies above the point and it crosses strictly to the right. A
+    point on an edge shared by two polygons is therefore inside exactly one of them. Points in no
     polygon get NULL.
     """
-    h = float(band)
+    h = float(side)
     px, py = F.col(x), F.col(y)
-    keyed = points.withColumn("_band", F.floor(py / h))
-    joined = keyed.join(index.withColumnRenamed("band", "_band"), "_band", "left")
-
-    def crosses(e: Column) -> Column:
-        return ((e["y1"] > py) != (e["y2"] > py)) & (
-            px < e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
-        )
-
-    hits = F.filter(
-        F.transform(
-            F.coalesce(F.col("polys"), F.array()),
-            lambda p: F.struct(
-                p["id"].alias("id"), p["name"].alias("name"), (F.size(F.filter(p["edges"], crosses)) % 2 == 1).alias("inside")
-            ),
-        ),
-        lambda r: r["inside"],
+    keyed = points.withColumn("_cx", F.floor(px / h)).withColumn("_cy", F.floor(py / h))
+    joined = keyed.join(index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy"), ["_cx", "_cy"], "left")
+    inside = F.filter(
+        F.coalesce(F.col("polys"), F.array()),
+        lambda p: p["edges"].isNull() | (F.size(F.filter(p["edges"], lambda e: _crossed(e, px, py))) % 2 == 1),
     )
-    best = F.array_min(hits)
+    best = F.array_min(F.transform(inside, lambda p: F.struct(p["id"].alias("id"), p["name"].alias("name"))))
     return (
-        joined.withColumn("_best", F.when(px.isNotNull() & py.isNotNull(), best))
+        joined.withColumn("_best", best)
         .withColumn(out_id, F.col("_best.id"))
         .withColumn(out_name, F.col("_best.name"))
-        .drop("_band", "polys", "_best")
+        .drop("_cx", "_cy", "polys", "_best")
     )
 
 

@@ -27,7 +27,7 @@ from roadmart.operators.partitions import spread_if_narrow
 from roadmart.operators.spatial import (
     containing_polygon,
     nearest_segment,
-    polygon_band_index,
+    polygon_cell_index,
     segment_cell_index,
 )
 from roadmart.operators.temporal import band_semi_join, interpolate_by_position
@@ -44,7 +44,7 @@ class MartParams:
     weather_start: str = "2013-01-01 00:00:00"
     match_window_s: int = 30 * 60
     road_max_dist_m: float = 250.0
-    polygon_band_m: float = 200.0
+    polygon_cell_m: float = 200.0
     min_time_candidates: int = 2
     lookup_cell_deg: float = 0.01
 
@@ -287,9 +287,9 @@ def enrich_locations(
         *keep, "record", "latitude", "longitude", "road_name", "intersection1", "intersection2", gx.alias("_gx"), gy.alias("_gy")
     )
     road_idx = segment_cell_index(roads, "road_id", "road_name", "path", p.road_max_dist_m)
-    poly_idx = polygon_band_index(neighbourhoods, "ons_id", "name", "rings", p.polygon_band_m)
+    poly_idx = polygon_cell_index(neighbourhoods, "ons_id", "name", "rings", p.polygon_cell_m)
     with_road = nearest_segment(pts, road_idx, "_gx", "_gy", p.road_max_dist_m, prefix="_road")
-    with_poly = containing_polygon(with_road, poly_idx, "_gx", "_gy", p.polygon_band_m, "_ons_id", "_ons_name")
+    with_poly = containing_polygon(with_road, poly_idx, "_gx", "_gy", p.polygon_cell_m, "_ons_id", "_ons_name")
     out = repair_roads(with_poly.withColumnRenamed("_road_name", "layer_road"))
     out = out.withColumn("neighbourhood", F.coalesce(F.col("_ons_name"), F.lit(UNKNOWN))).withColumn(
         "geom", point_struct(F.col("longitude"), F.col("latitude"))

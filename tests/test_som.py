@@ -155,6 +155,23 @@ def test_winners_equal_direct_comparison_on_wide_rows_with_ties(spark):
         assert dist == pytest.approx(d.min(), rel=1e-12, abs=1e-12)
 
 
+def test_winners_by_elements_equal_those_of_full_vectors():
+    rng = np.random.default_rng(12)
+    w = rng.uniform(0.0, 1.0, size=(30, 400))
+    w[17] = w[4]  # equal nodes: the lower index wins
+    x = np.zeros((500, 400))
+    x[np.arange(500)[:, None], rng.integers(0, 400, size=(500, 6))] = 1.0
+    x[:, :3] = rng.normal(size=(500, 3))
+    x[40:60] = w[4]
+    x[99] = 0.0
+    _distances, _matrix, nearest = som._scoring_helpers()
+    row, at = np.nonzero(x)
+    start = np.r_[0, np.cumsum(np.bincount(row, minlength=500))]
+    got = som._nearest_by_elements()(start, at, x[row, at], w)
+    assert np.array_equal(got, nearest(x, w)[0])
+    assert set(got[40:60]) == {4}
+
+
 def test_map_does_not_depend_on_partitions(spark):
     rng = np.random.default_rng(4)
     df = _rows(spark, rng.uniform(0.0, 1.0, size=(500, 6)))

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from roadmart.operators.spatial import containing_polygon, nearest_segment, polygon_band_index, segment_cell_index
+from roadmart.operators.spatial import containing_polygon, nearest_segment, polygon_cell_index, segment_cell_index
 
 
 def _seg_dist(px, py, a, b):
@@ -72,10 +72,35 @@ def test_point_in_polygon_with_holes_shared_edges_and_concavity(spark):
     rnd = random.Random(5)
     pts += [(100 + i, rnd.uniform(-20, 420), rnd.uniform(-20, 120)) for i in range(300)]
     pdf = spark.createDataFrame(pts, "pid long, x double, y double")
-    idx = polygon_band_index(gdf, "ons_id", "name", "rings", 30.0)
+    idx = polygon_cell_index(gdf, "ons_id", "name", "rings", 30.0)
     got = {r.pid: r.pid_poly for r in containing_polygon(pdf, idx, "x", "y", 30.0, "pid_poly", "pname").collect()}
     for pid, px, py in pts:
         want = [i for i, _n, rings in polys if _inside(px, py, rings)]
         assert got[pid] == (min(want) if want else None), pid
     assert got[2] == 3 and got[4] == 2 and got[6] is None and got[7] == 4
     assert got[3] in (1, 2)
+
+
+def test_most_points_of_large_polygons_test_no_edge(spark):
+    # three made-up stars side by side, the last one far smaller than a cell
+    rnd = random.Random(8)
+    polys = []
+    for pid, (cx, cy, reach) in enumerate([(-2000.0, 500.0, 2500.0), (3000.0, -700.0, 2000.0), (6010.0, 6010.0, 9.0)], 1):
+        ring = [(cx + r * math.cos(a), cy + r * math.sin(a))
+                for a, r in ((2 * math.pi * k / 24, reach * rnd.uniform(0.7, 1.0)) for k in range(24))]
+        polys.append((pid, f"P{pid}", [ring + ring[:1]]))
+    rows = [(i, n, [[{"x": x, "y": y} for x, y in r] for r in rings]) for i, n, rings in polys]
+    gdf = spark.createDataFrame(rows, "ons_id long, name string, rings array<array<struct<x:double,y:double>>>")
+    pts = [(i, rnd.uniform(-5000, 6000), rnd.uniform(-3500, 3500)) for i in range(3000)]
+    pts += [(5000 + i, rnd.uniform(6000, 6020), rnd.uniform(6000, 6020)) for i in range(100)]
+    pts += [(6000 + i, *p) for i, p in enumerate(v for _i, _n, rings in polys for v in rings[0])]
+    pdf = spark.createDataFrame(pts + [(9000, None, 1.0), (9001, 1.0, None)], "pid long, x double, y double")
+    index = polygon_cell_index(gdf, "ons_id", "name", "rings", 100.0).cache()
+    got = {r.pid: r.area for r in containing_polygon(pdf, index, "x", "y", 100.0, "area", "area_name").collect()}
+    for pid, px, py in pts:
+        want = [i for i, _n, rings in polys if _inside(px, py, rings)]
+        assert got[pid] == (min(want) if want else None), pid
+    assert got[9000] is None and got[9001] is None and len(got) == len(pts) + 2
+    border = {(r.cx, r.cy) for r in index.where(F.exists("polys", lambda p: p["edges"].isNotNull())).collect()}
+    tested = sum((x // 100, y // 100) in border for _p, x, y in pts[:3000])
+    assert tested < 0.2 * 3000
