@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadmart.operators import som
@@ -162,6 +162,35 @@ def outlier_agreement(star: DataFrame, profiles: Sequence[FeatureProfile], seeds
     return counts.select("profile", F.inline("pairs")).withColumn("jaccard", F.when(either > 0, F.col("shared") / either))
 
 
+#: What describes a cluster's collisions.
+TRAITS = ["neighbourhood", "fatal", "intersection", "num_pedestrians", "holiday", "environment", "road_surface",
+          "traffic_control", "visibility", "impact_type"]
+
+
+def cluster_traits(clusters: DataFrame, star: DataFrame) -> DataFrame:
+    """(cluster, attribute, value, collisions, cluster_share, overall_share, lift) of each value a cluster has.
+
+    ``lift`` tells how many times more common the value is in the cluster than among all
+    collisions. A missing value counts as a value of its own. One count by value and cluster
+    serves both shares, so the collisions themselves are shuffled once, to find their cluster.
+    """
+    tagged = star.select("record", *[F.col(c).cast("string").alias(c) for c in TRAITS]).join(
+        clusters.select("record", "cluster"), "record", "left")
+    counts = tagged.unpivot(["cluster"], TRAITS, "attribute", "value").groupBy("attribute", "value", "cluster").agg(
+        F.count(F.lit(1)).alias("collisions"))
+
+    def total(*keys: str) -> F.Column:
+        return F.sum("collisions").over(Window.partitionBy(*keys))
+
+    shares = counts.withColumns({
+        "cluster_share": F.col("collisions") / total("attribute", "cluster"),
+        "overall_share": total("attribute", "value") / total("attribute"),
+    })
+    return shares.where(F.col("cluster").isNotNull()).select(
+        "cluster", "attribute", "value", "collisions", "cluster_share", "overall_share",
+        (F.col("cluster_share") / F.col("overall_share")).alias("lift"))
+
+
 def cluster_rows(out: DataFrame, feats: DataFrame) -> DataFrame:
     return som.number_clusters(out).join(feats.select("record", "latitude", "longitude"), "record").select(
         "cluster", "record", "latitude", "longitude", F.col("node_value").alias("distance"))

@@ -19,7 +19,7 @@ from roadmart.operators.cascade import cascade_delete
 from roadmart.operators.partitions import spread_if_narrow
 from roadmart.operators.spatial import grid_cell, in_box
 from roadmart.operators.temporal import interpolate_by_position
-from roadmart.plans import deliveries, quality, reports, stable_keys, stored_reports
+from roadmart.plans import deliveries, quality, reports, risk, stable_keys, stored_reports
 from roadmart.plans.fact import FACT_COLUMNS, events_by_day
 from roadmart.plans.mart import MART_TABLES, Mart, build_mart, input_signature, open_published, publish, table_counts
 from roadmart.plans.staging import LOCATION_COLUMNS, UNKNOWN, WEATHER_COLUMNS
@@ -385,6 +385,11 @@ def street_collision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.street_collision_rates(read_raw(spark, data_dir, "road_segments"), s["locations"], s["collisions"])
 
 
+def fatality_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every collision's risk of being fatal in its circumstances, learned from the years before 2017."""
+    return risk.fatality_risk(risk.circumstances(mart(spark, data_dir).tables))
+
+
 def collision_star_2014(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
     """The wide fact-location-hour-accident table of one year for the anomaly study."""
     from roadmart.plans.anomaly import collision_star
@@ -547,6 +552,15 @@ def outlier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.option("header", True).schema(clusters.schema).csv(f"{folder}/profile_0.csv")
 
 
+def outlier_cluster_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute values of each outlier cluster beside their share among all collisions of the year."""
+    from roadmart.operators import som
+    from roadmart.plans import anomaly
+
+    _feats, out = _fixed_outliers(spark, data_dir)
+    return anomaly.cluster_traits(som.number_clusters(out), _star(spark, data_dir))
+
+
 def anomaly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One map per feature profile, trained on every row; the union of their outlier clusters."""
     from roadmart.operators import som
