@@ -9,6 +9,8 @@ explode of point-candidate pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,12 +172,43 @@ def grid_cell(lat: Column, lon: Column, cell_deg: float) -> Column:
     return F.struct(F.floor(lat / cell_deg).cast("long").alias("gy"), F.floor(lon / cell_deg).cast("long").alias("gx"))
 
 
-def in_box(df: DataFrame, lat: str, lon: str, south: float, north: float, west: float, east: float) -> DataFrame:
-    """Rows whose point lies in the inclusive latitude/longitude box.
+def curve_key(lat: Column, lon: Column, step_deg: float = 1e-4) -> Column:
+    """Position of a point on a Z-order curve: points near each other mostly have keys near each other."""
+
+    def spread(v: Column) -> Column:  # a zero bit after every bit
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                            (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            v = v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
+        return v
+
+    y, x = (F.floor((c + low) / step_deg).cast("long") for c, low in ((lat, 90.0), (lon, 180.0)))
+    return F.shiftleft(spread(y), 1).bitwiseOR(spread(x))
+
+
+#: Columns that name a row's tile; tables are stored in one folder for each.
+TILE_COLUMNS = ("tile_lat", "tile_lon")
+
 
-    Written as plain range predicates so Parquet min/max statistics of a table
-    sorted by grid cell can skip files and row groups.
+def by_tile(df: DataFrame, lat: str, lon: str, key: str, tile_deg: float) -> DataFrame:
+    """Rows with coordinates, tagged with their tile and brought into curve order.
+
+    Write the result with ``partitionBy(*TILE_COLUMNS)``. A tile's rows lie in few files, and a
+    file's row groups cover small areas. ``key`` tells rows at one place apart, so a place that
+    holds a large share of all rows is dealt to several tasks.
     """
-    return df.where(
-        F.col(lat).between(F.lit(south), F.lit(north)) & F.col(lon).between(F.lit(west), F.lit(east))
-    )
+    tiles = {c: F.floor(F.col(v) / tile_deg).cast("int") for c, v in zip(TILE_COLUMNS, (lat, lon))}
+    rows = df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).withColumns(
+        {**tiles, "_curve": curve_key(F.col(lat), F.col(lon))})
+    order = [*TILE_COLUMNS, "_curve", key]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("_curve")
+
+
+def in_box(df: DataFrame, lat: str, lon: str, south: float, north: float, west: float, east: float, tile_deg: float) -> DataFrame:
+    """Rows of a table stored :func:`by_tile` whose point lies in the inclusive latitude/longitude box.
+
+    Files of tiles outside the box are never opened. In the others, the plain range predicates let
+    Parquet's statistics skip row groups.
+    """
+    tiles = [F.col(c).between(math.floor(low / tile_deg), math.floor(high / tile_deg))
+             for c, low, high in zip(TILE_COLUMNS, (south, west), (north, east))]
+    return df.where(tiles[0] & tiles[1] & F.col(lat).between(south, north) & F.col(lon).between(west, east))

@@ -22,7 +22,7 @@ from roadmart.operators.temporal import interpolate_by_position
 from roadmart.plans import deliveries, quality, reports, risk, stable_keys, stored_reports
 from roadmart.plans.fact import FACT_COLUMNS, events_by_day
 from roadmart.plans.mart import MART_TABLES, Mart, build_mart, input_signature, open_published, publish, table_counts
-from roadmart.plans.staging import LOCATION_COLUMNS, UNKNOWN, WEATHER_COLUMNS
+from roadmart.plans.staging import LOCATION_COLUMNS, MartParams, UNKNOWN, WEATHER_COLUMNS
 from roadmart.sources.stages import fingerprint, new_run_folder, work_root
 from roadmart.sources.tables import read_raw
 
@@ -190,8 +190,9 @@ def collision_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collisions_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collisions inside the downtown latitude/longitude box."""
-    c = mart(spark, data_dir).stages["collisions"]
-    return in_box(c, "latitude", "longitude", 45.40, 45.44, -75.72, -75.66).select("record", "latitude", "longitude")
+    places = mart(spark, data_dir).stages["places"]
+    box = in_box(places, "latitude", "longitude", 45.40, 45.44, -75.72, -75.66, MartParams().lookup_tile_deg)
+    return box.select("record", "latitude", "longitude")
 
 
 def collision_density_cells(spark: SparkSession, data_dir: str, cell_deg: float = 0.005) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.operators.keys import latest_per_key, with_dense_keys
-from roadmart.operators.spatial import grid_cell
+from roadmart.operators.spatial import TILE_COLUMNS, by_tile
 from roadmart.operators.validate import split_valid
 from roadmart.plans import quality, staging
 from roadmart.plans.fact import fact_with_reason
@@ -108,16 +108,18 @@ def build_mart(
     m = Mart()
     s = m.stages
 
-    # Rows are ordered by grid cell within each partition (a local sort, no shuffle), so Parquet row-group
-    # statistics let area lookups such as in_box skip most of the staged table.
     def parsed() -> DataFrame:
         rows = staging.latest_parsed_collisions(raw.collisions)
         if onto:
             rows = latest_per_key(onto["parsed"].unionByName(rows), ["record"], "ingested_at")
-        return rows.sortWithinPartitions(grid_cell(F.col("latitude"), F.col("longitude"), params.lookup_cell_deg))
+        return rows
 
     s["parsed"] = store.stage("parsed", fp("parsed", raw_inputs=("collision_reports",)), parsed)
     s["collisions"], s["collision_rejects"] = staging.split_collisions(s["parsed"])
+    s["places"] = store.stage(  # for area lookups
+        "places", fp("places", "parsed"),
+        lambda: by_tile(s["collisions"].select("record", "latitude", "longitude"), "latitude", "longitude", "record",
+                        params.lookup_tile_deg), by=TILE_COLUMNS)
     s["stations"] = store.stage("stations", fp("stations", raw_inputs=("weather_stations",)),
                                 lambda: staging.select_stations(raw.stations, params))
     s["weather_all"] = store.stage(

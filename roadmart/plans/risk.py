@@ -28,11 +28,11 @@ def circumstances(tables: dict[str, DataFrame]) -> DataFrame:
     return rows.select("record", F.col("year").cast("int").alias("year"), "fatal", *texts)
 
 
-def fatality_risk(rows: DataFrame, unseen_from: int = 2017, weight: float = 200.0) -> DataFrame:
+def fatality_risk(rows: DataFrame, unseen_from: int = 2017, weight: float = 2000.0) -> DataFrame:
     """(record, year, training, fatal, risk) for rows of :func:`circumstances`.
 
     Years before ``unseen_from`` are learned from. A wider group's risk counts as much as
-    ``weight`` collisions of the group itself. Everything rests on whole counts, so a rerun gives
+    ``weight`` collisions of the group itself, of which a few are fatal at the usual share. Everything rests on whole counts, so a rerun gives
     the same risks. If no training row is fatal, or all are, that share is everyone's risk;
     without training rows it is NULL.
 

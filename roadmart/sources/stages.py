@@ -15,7 +15,7 @@ import os
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,15 +126,20 @@ class StageStore:
         """The newest attempt of a stage whose write committed, if any."""
         return last_committed(self.spark, f"{self.root}/{name}/{fp}")
 
-    def stage(self, name: str, fp: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Reuse a completely written stage, or build, write and read it back."""
+    def stage(self, name: str, fp: str, build: Callable[[], DataFrame], by: Sequence[str] = ()) -> DataFrame:
+        """Reuse a completely written stage, or build, write and read it back.
+
+        With ``by``, rows are stored in one folder for each combination of these columns.
+        """
         path = None if self.refresh else self.complete_attempt(name, fp)
         if path is None:
             path = new_run_folder(f"{self.root}/{name}/{fp}", "attempt")
             start = time.perf_counter()
-            build().write.mode("errorifexists").parquet(path)
+            build().write.mode("errorifexists").partitionBy(*by).parquet(path)
             self.seconds[name] = round(time.perf_counter() - start, 3)
             self.built.append(name)
         else:
             self.reused.append(name)
-        return self.spark.read.parquet(path)
+        # without rows there is no folder that would tell the columns
+        reader = self.spark.read.schema(build().schema) if by else self.spark.read
+        return reader.parquet(path)

@@ -74,3 +74,19 @@ def test_streams_equal_their_batch_jobs(spark, small_dir, built):
     mcols = ["record", "station_id", "weather_time"]
     assert _rows(jobs.stream_collision_weather_match(spark, small_dir).select(*mcols)) == _rows(
         jobs.build_fact_table(spark, small_dir).select(*mcols))
+
+
+def test_box_lookup_equals_a_full_scan(spark, small_dir):
+    c = jobs.clean_collisions(spark, small_dir)
+    want = {tuple(r) for r in c.where("latitude BETWEEN 45.40 AND 45.44 AND longitude BETWEEN -75.72 AND -75.66")
+            .select("record", "latitude", "longitude").collect()}
+    got = jobs.collisions_in_box(spark, small_dir).collect()
+    assert want and len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_table_stored_by_folder_reads_back_without_rows(spark, tmp_path):
+    from roadmart.sources.stages import StageStore
+
+    empty = spark.createDataFrame([], "record string, tile int")
+    for _ in range(2):
+        assert StageStore(spark, str(tmp_path)).stage("places", "one", lambda: empty, by=["tile"]).count() == 0

@@ -5,7 +5,16 @@ import random
 
 from pyspark.sql import functions as F
 
-from roadmart.operators.spatial import containing_polygon, nearest_segment, polygon_cell_index, segment_cell_index
+from roadmart.operators.spatial import (
+    TILE_COLUMNS,
+    by_tile,
+    containing_polygon,
+    curve_key,
+    in_box,
+    nearest_segment,
+    polygon_cell_index,
+    segment_cell_index,
+)
 
 
 def _seg_dist(px, py, a, b):
@@ -104,3 +113,27 @@ def test_most_points_of_large_polygons_test_no_edge(spark):
     border = {(r.cx, r.cy) for r in index.where(F.exists("polys", lambda p: p["edges"].isNotNull())).collect()}
     tested = sum((x // 100, y // 100) in border for _p, x, y in pts[:3000])
     assert tested < 0.2 * 3000
+
+
+def test_curve_key_interleaves_bits(spark):
+    pts = [(45.42, -75.69), (-33.9, 151.2), (89.99, 179.99), (-90.0, -180.0)]
+    got = spark.createDataFrame(pts, "lat double, lon double").select("lat", "lon", curve_key(F.col("lat"), F.col("lon")).alias("k"))
+    for lat, lon, k in got.collect():
+        y, x = math.floor((lat + 90.0) / 1e-4), math.floor((lon + 180.0) / 1e-4)
+        assert k == sum((y >> b & 1) << (2 * b + 1) | (x >> b & 1) << (2 * b) for b in range(30))
+
+
+def test_box_lookup_opens_few_files(spark, tmp_path):
+    rnd = random.Random(3)
+    pts = [(f"p{i}", 45 + rnd.random(), -76 + rnd.random()) for i in range(4000)]
+    pts += [(f"hot{i}", 45.4, -75.7) for i in range(2000)]  # one place with a third of all rows
+    df = spark.createDataFrame(pts + [("nowhere", None, None)], "record string, latitude double, longitude double")
+    by_tile(df, "latitude", "longitude", "record", 0.1).write.partitionBy(*TILE_COLUMNS).parquet(f"{tmp_path}/places")
+    stored = spark.read.parquet(f"{tmp_path}/places")
+    assert stored.count() == len(pts)
+    for south, north, west, east in [(45.4, 45.55, -75.7, -75.61), (45.0, 45.05, -76.0, -75.95), (50.0, 51.0, -75.7, -75.6)]:
+        box = in_box(stored, "latitude", "longitude", south, north, west, east, 0.1)
+        got = {r.record for r in box.collect()}
+        assert got == {r for r, y, x in pts if south <= y <= north and west <= x <= east}
+        scan = box._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numFiles").value() <= 0.15 * len(stored.inputFiles())
