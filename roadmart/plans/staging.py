@@ -46,7 +46,7 @@ class MartParams:
     road_max_dist_m: float = 250.0
     polygon_cell_m: float = 200.0
     min_time_candidates: int = 2
-    lookup_tile_deg: float = 0.02
+    lookup_tile_deg: float = 0.05
 
 
 # Label columns filled with the unknown sentinel, and the pedestrian sentinel.
