@@ -75,3 +75,20 @@ def test_match_weather_picks_nearest_of_time_candidates(spark):
             continue
         best = min(cands, key=lambda c: (_km((lat, lon), where[c[2]]), c[0], c[1], c[2]))
         assert got[rec] == (best[2], best[1]), rec
+
+
+def test_an_hour_holds_only_the_times_around_it_however_many_stations(spark):
+    # made-up hourly rows for twelve stations on one day, a few hours missing
+    where = {i: (45.30 + i * 0.013, -75.80 + (i * 7 % 12) * 0.02) for i in range(1, 13)}
+    times = [(dt.datetime(2014, 3, 1, h), sid) for h in range(24) for sid in where if (h * 5 + sid) % 17]
+    obs = [(t, sid, key, *where[sid]) for key, (t, sid) in enumerate(times)]
+    weather = _weather(spark, obs)
+    assert max(len(r.slots) for r in fact.hour_slots(weather, 12).collect()) <= 4
+    rng = random.Random(4)
+    coll_rows = [(f"c{i}", dt.date(2014, 3, 1), i * 7, 45.3 + rng.random() * 0.2, -75.8 + rng.random() * 0.3) for i in range(200)]
+    coll = spark.createDataFrame(
+        coll_rows, "record string, collision_date date, minute_of_day int, latitude double, longitude double")
+    got = {r.record: (r.station_id, r.weather_time) for r in fact.match_weather_all(coll, weather, 12).collect()}
+    for rec, d, m, lat, lon in coll_rows:
+        best = min(_brute_candidates(obs, d, m, 12), key=lambda c: (_km((lat, lon), where[c[2]]), c[0], c[1], c[2]))
+        assert got[rec] == (best[2], best[1]), rec
