@@ -5,8 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from roadmart.plans import jobs, staging
-from roadmart.plans.deliveries import delivery_batches, merge_batch, stored_deliveries
+from roadmart.plans.deliveries import (
+    delivery_batches, merge_batch, repeated_deliveries, stored_deliveries, stored_parts, version_history)
 from roadmart.sources.tables import RAW_SCHEMAS, read_raw
+from roadmart.streaming.ingest import collision_ingest
 
 
 def _reports(spark, rows):
@@ -56,3 +58,42 @@ def test_rejected_weather_rows_dont_fill_gaps(spark):
     kept, rejects = staging.clean_weather(weather, stations, times)
     assert [(r.temperature, r.wind_direction) for r in kept.orderBy("date_time").collect()] == [(0.0, 5), (5.0, 5), (10.0, -1)]
     assert rejects.count() == 2
+
+
+def test_a_small_correction_never_rewrites_the_table(spark, tmp_path):
+    raw = _reports(spark, [*[(f"r{i}", 1, "2014-05-01", "dry") for i in range(4)], ("r1", 2, "2014-05-01", "wet"),
+                           *[(f"s{i}", 3, "2014-05-01", "dry") for i in range(3)], ("r2", 4, "2014-05-01", "ice")])
+    table, sizes, kept = str(tmp_path), [], set()
+    for batch in delivery_batches(raw):
+        merge_batch(spark, table, batch, max_parts=2)
+        parts = stored_parts(spark, table)
+        sizes.append([rows for rows, _folder in parts])
+        kept.add(parts[0][1])
+    assert sizes == [[4], [4, 1], [8], [8, 1]] and len(kept) == 2
+    got = {r.record: r.road_surface for r in stored_deliveries(spark, table, ["road_surface"]).collect()}
+    assert got == {"r0": "dry", "r1": "wet", "r2": "ice", "r3": "dry", "s0": "dry", "s1": "dry", "s2": "dry"}
+
+
+def _exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_the_history_shuffles_deliveries_once(spark, tmp_path):
+    rows = [("a", datetime(2015, 1, d), v, None) for d, v in ((1, "x"), (2, "x"), (3, "y"))]
+    spark.createDataFrame(rows, "record string, ingested_at timestamp_ntz, light string, reason string").write.parquet(f"{tmp_path}/v")
+    history = version_history(spark.read.parquet(f"{tmp_path}/v"), ["light"])
+    assert len(_exchanges(history)) == 1 and history.count() == 2
+
+
+def test_the_repeat_audit_shuffles_no_report_columns(spark):
+    raw = _reports(spark, [("a", 1, "2014-05-01", None), ("a", 1, "2014-05-01", None), ("a", 2, "2014-05-01", "dry"),
+                           ("b", 1, "2014-05-01", "dry")])
+    audit = repeated_deliveries(raw)
+    assert _exchanges(audit) and not any("location" in line for line in _exchanges(audit))
+    assert [tuple(r)[:3] for r in audit.collect()] == [("a", 3, 2)]
+
+
+def test_a_streamed_table_reads_the_columns_asked_for(spark, small_dir, tmp_path):
+    table, _rejects = collision_ingest(spark, small_dir, str(tmp_path), ["road_surface"])
+    assert table.columns == ["record", "ingested_at", "road_surface"] and table.count() > 0
