@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.calendar import easter_sunday, holiday_calendar
 from roadmart.functions.geo import geodesic_km, great_circle_km, tm_forward, tm_inverse
-from roadmart.operators.keys import latest_per_key, with_dense_keys
+from roadmart.operators.keys import keys_from_ranks, latest_per_key, split_repeated, with_dense_keys, with_group_ranks
 from roadmart.operators.temporal import band_semi_join, interpolate_by_position, interval_days
 
 
@@ -109,3 +109,21 @@ def test_holidays(spark):
     assert cal[dt.date(2017, 10, 9)] == "Thanksgiving"
     easter = spark.createDataFrame([(2013,), (2015,), (2019,)], "y int").select(easter_sunday(F.col("y"))).collect()
     assert [r[0] for r in easter] == [dt.date(2013, 3, 31), dt.date(2015, 4, 5), dt.date(2019, 4, 21)]
+
+
+def test_split_repeated_keeps_single_rows_out_of_the_shuffle(spark):
+    rows = [(f"r{i}", i) for i in range(5000)] + [(f"r{i}", -i) for i in range(0, 5000, 100)] + [(None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    once, again = split_repeated(df, ["k"])
+    single, repeated = ([tuple(r) for r in part.collect()] for part in (once, again))
+    assert sorted(map(repr, single + repeated)) == sorted(map(repr, rows))
+    assert {k for k, _ in repeated} >= {f"r{i}" for i in range(0, 5000, 100)} | {None}
+    assert len({k for k, _ in single}) == len(single) and len(repeated) < 150
+
+
+def test_group_ranks_give_dense_keys_to_counted_rows(spark):
+    df = spark.createDataFrame([(i % 7, f"r{i:03}", i % 5 > 0) for i in range(200)], "g int, r string, counted boolean")
+    ranked = with_group_ranks(df, "rank", ["g"], ["r"], F.col("counted"))
+    assert ranked.count() == 200
+    keyed = [(r.g, r.r, r.key) for r in keys_from_ranks(ranked, "key", "rank", ["g"]).collect()]
+    assert sorted(keyed) == [(i % 7, f"r{i:03}", n + 1) for n, i in enumerate(sorted((i for i in range(200) if i % 5), key=lambda i: (i % 7, i)))]

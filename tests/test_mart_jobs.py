@@ -90,3 +90,23 @@ def test_table_stored_by_folder_reads_back_without_rows(spark, tmp_path):
     empty = spark.createDataFrame([], "record string, tile int")
     for _ in range(2):
         assert StageStore(spark, str(tmp_path)).stage("places", "one", lambda: empty, by=["tile"]).count() == 0
+
+
+def test_facts_keep_valid_collisions_and_have_dense_keys(built):
+    facts, kept = built.stages["fact_all"], built.stages["fact"]
+    keys = [r[0] for r in kept.select("collision_key").orderBy("collision_key").collect()]
+    assert keys == list(range(1, len(keys) + 1))
+    broken = built.stages["violations"].where("table_name IN ('accident', 'location')").select("row_id")
+    want = facts.join(broken, facts.record == broken.row_id, "left_anti").select("record")
+    assert _rows(kept.select("record")) == _rows(want)
+    assert _rows(built.stages["quarantine"].select("record")) == _rows(facts.select("record").subtract(want))
+
+
+def test_facts_are_ranked_where_the_weather_match_has_put_them(built):
+    from roadmart.plans.fact import fact_with_reason
+
+    located = built.stages["located"].where("reason IS NULL").drop("reason")
+    staged = fact_with_reason(located, built.stages["weather"], built.stages["events"], 2)
+    staged.collect()  # the final plan is known after a run
+    after_match = staged._jdf.queryExecution().executedPlan().toString().split("ShuffledHashJoin")[0]
+    assert "Window" in after_match and "Exchange" not in after_match
