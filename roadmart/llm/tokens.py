@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ END_ID = 0
 _PIECE = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _PLAIN = re.compile("[\\t-\\r -~\\xa0-\\xb1\\xb4-\\xb8\\xba\\xbb\\xbf-\\u024f\\u2010-\\u2027\\u2030-\\u205e]*")
 #: Pieces kept in each of two generations; this bounds what a worker process holds on to.
-_MOST_PIECES = 60_000
+_MOST_PIECES = 200_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -33,12 +34,12 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _byte_signs() -> dict[int, int]:
+def _byte_signs() -> dict[int, str]:
     """Byte-level vocabularies write each byte as a printable character: printable Latin-1 bytes as
     themselves, the others as the characters from 256 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
-    return {b: 256 + i for i, b in enumerate(hidden)}
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class TextEncoder(dict):
@@ -56,12 +57,17 @@ class TextEncoder(dict):
             rules.get("normalizer") is None and rules["model"]["type"] == "BPE" and split.get("type") == "ByteLevel"
             and split.get("use_regex", True) and not split.get("add_prefix_space"))
         self.signs = _byte_signs()
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            shown = piece.encode().decode("latin-1").translate(self.signs)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
+            if piece.isascii() and piece.isprintable():  # only the blank is written as another character
+                shown = piece.replace(" ", self.signs[32])
+            else:
+                shown = piece.encode().decode("latin-1").translate(self.signs)
+            merged = [t.id for t in self.merge(shown)]
+            ids = struct.pack(f"<{len(merged)}I", *merged)
         if len(self) >= _MOST_PIECES:  # what is still in use comes back from the older generation
             self.older = dict(self)
             self.clear()
