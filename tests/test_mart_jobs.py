@@ -103,10 +103,13 @@ def test_facts_keep_valid_collisions_and_have_dense_keys(built):
 
 
 def test_facts_are_ranked_where_the_weather_match_has_put_them(built):
+    from roadmart.operators.keys import with_partition_ranks
     from roadmart.plans.fact import fact_with_reason
 
     located = built.stages["located"].where("reason IS NULL").drop("reason")
     staged = fact_with_reason(located, built.stages["weather"], built.stages["events"], 2)
-    staged.collect()  # the final plan is known after a run
-    after_match = staged._jdf.queryExecution().executedPlan().toString().split("ShuffledHashJoin")[0]
-    assert "Window" in after_match and "Exchange" not in after_match
+    ranked = with_partition_ranks(staged, "rank", "part", ["collision_date"], F.col("reason").isNull())
+    steps = ranked._jdf.queryExecution().explainString(
+        ranked.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    moved = [s for s in steps if "Exchange" in s.partition("\n")[0]]
+    assert moved and not any("record#" in s for s in moved)  # weather and events are moved, collisions never
