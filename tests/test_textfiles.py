@@ -1,5 +1,7 @@
 """Text deliveries with differing headers, and listings told apart by position."""
 
+from pyspark.sql import functions as F
+
 from roadmart.sources.tables import RAW_SCHEMAS
 from roadmart.sources.textfiles import STATION_HEADINGS, read_collision_files, read_delimited, read_event_listing
 
@@ -19,6 +21,32 @@ def test_files_with_different_headers(spark, tmp_path):
     assert all(r.file.endswith(".csv") and r.record for r in rejects.collect())
 
 
+def test_tasks_share_a_file_with_line_breaks_in_its_text(spark, tmp_path):
+    # made-up texts: some of many lines, with commas, doubled quotes and lines that look like records
+    texts = ['12" main', 'x\n"9","not a record"\n', "plain", "\n".join(f'{i},"a"' for i in range(300)), ' "\r\n" ', "", None] * 40
+    with open(tmp_path / "a.csv", "w", newline="") as out:
+        out.write("Record,Location,Light\n")
+        for i, text in enumerate(texts):
+            quoted = "" if text is None else text if text == '12" main' else '"' + text.replace('"', '""') + '"'
+            out.write(f'{i},{quoted},"day"\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows, rejects = read_collision_files(spark, str(tmp_path))
+        assert {int(r.record): (r.location, r.light) for r in rows.collect()} == {i: (t, "day") for i, t in enumerate(texts)}
+        assert rows.count() == len(texts) and rejects.count() == 0
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_lines_that_end_in_cr_lf(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'Record,Location,Light\r\n1,"a\r\nb",day\r\n\r\n2,c,\r\n')
+    rows, rejects = read_collision_files(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in rows.select("record", "location", "light").collect()) == [("1", "a\r\nb", "day"), ("2", "c", None)]
+    assert rejects.count() == 0
+
+
 def test_mapped_headings_and_a_text_for_missing_values(spark, tmp_path):
     (tmp_path / "s.csv").write_text(
         "Name,Station_Id,Latitude,Latitude (Decimal Degrees),Longitude (Decimal Degrees),Longitude,Province\n"
