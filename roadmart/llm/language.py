@@ -91,8 +91,8 @@ class LanguageModel:
         return total / np.maximum(size, 1)[:, None] / 3
 
 
-def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Subword counts of each text, which are bounded by the number of buckets."""
+def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Language of each text, and its subwords with their shares, which are bounded by the number of buckets."""
     for batch in batches:
         at, data = text_buffers(batch.column("text"))
         for row, lang in enumerate(batch.column("lang").to_pylist()):
@@ -101,9 +101,8 @@ def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for g in _subwords(data[low:min(int(at[row + 1]), low + 8 * RUN_BYTES)]):
                     counts += np.bincount(g, minlength=BUCKETS)
             hit = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.array([hit.astype("<u4").tobytes()], pa.binary()),
-                 pa.array([counts[hit].astype("<f4").tobytes()], pa.binary())], ["lang", "buckets", "counts"])
+            shares = counts[hit].astype("<f4")
+            yield lang, hit.astype("<u4"), shares / shares.sum()
 
 
 def even_quotas(held: dict[str, int], total: int) -> dict[str, int]:
@@ -140,16 +139,25 @@ def train_language_model(
     drawn = labelled.join(F.broadcast(shares), "lang").where(F.shiftrightunsigned("_h", 11) * F.lit(2.0**-53) < F.col("share"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("_h"))
     chosen = drawn.withColumn("_turn", turn).where("_turn <= quota").select("lang", "text")
-    rows = chosen.mapInArrow(_histograms, "lang string, buckets binary, counts binary").collect()
-    languages = sorted({r["lang"] for r in rows})
-    if not languages:
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(_histograms(batches))
+        if rows:
+            languages = sorted({lang for lang, _, _ in rows})
+            target = np.array([languages.index(lang) for lang, _, _ in rows])
+            model = _fit(languages, [row[1:] for row in rows], target, dims, epochs, rate, seed, wrong_rejections)
+            yield pa.RecordBatch.from_pylist([{
+                "languages": languages, "table": model.table.tobytes(), "bias": model.bias.tobytes(),
+                "temperature": model.temperature, "reject_below": model.reject_below}])
+
+    # the sample is bounded, so one task holds it; the driver gets the model alone
+    fitted = chosen.coalesce(1).mapInArrow(
+        fit, "languages array<string>, table binary, bias binary, temperature double, reject_below double").collect()
+    if not fitted:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 0.0)
-    features = []
-    for r in rows:
-        counts = np.frombuffer(r["counts"], "<f4")
-        features.append((np.frombuffer(r["buckets"], "<u4"), counts / counts.sum()))
-    target = np.array([languages.index(r["lang"]) for r in rows])
-    return _fit(languages, features, target, dims, epochs, rate, seed, wrong_rejections)
+    languages, table, bias, temperature, reject_below = fitted[0]
+    return LanguageModel(
+        languages, np.frombuffer(table, np.float32).reshape(BUCKETS, -1), np.frombuffer(bias), temperature, reject_below)
 
 
 def _fit(languages, features, target, dims, epochs, rate, seed, wrong_rejections) -> LanguageModel:

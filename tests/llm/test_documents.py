@@ -202,3 +202,20 @@ def test_a_heavy_shared_word_decides_most_samples(docs):
     pairs = signed.join(other, F.col("other") == F.col("doc_id") + 1)
     near = [r[0] for r in pairs.select(likeness(F.col("signature"), F.col("_s"))).collect()]
     assert len(near) == 7 and abs(np.mean(near) - 1000 / 1400) < .1
+
+
+def test_the_driver_gets_the_language_model_and_not_its_sample(spark, monkeypatch):
+    # made-up texts
+    docs = spark.range(400).selectExpr("id AS doc_id", "if(id % 2 = 0, 'the house and ', 'das haus und ') || id AS text",
+                                       "if(id % 2 = 0, 'en', 'de') AS lang")
+    sizes, collect = [], type(docs).collect
+
+    def counted(df):
+        rows = collect(df)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(docs), "collect", counted)
+    model = train_language_model(docs)
+    assert max(sizes) == 2
+    assert model.languages == ["de", "en"] and model.table.shape[1] == 2
